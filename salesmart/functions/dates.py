@@ -64,7 +64,7 @@ def before_day_after(column: Column, data_type: T.DataType, run_date: str | dt.d
 
 def valid_iso_date(text: Column) -> Column:
     """The DATE written in ``text`` when it is a valid ``YYYY-MM-DD`` date, else null."""
-    return F.when(text.rlike(ISO_DATE_PATTERN), F.try_to_date(text, F.lit("yyyy-MM-dd")))
+    return F.when(text.rlike(ISO_DATE_PATTERN), F.try_to_date(text, "yyyy-MM-dd"))
 
 
 def month_text(column: Column) -> Column:
