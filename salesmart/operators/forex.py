@@ -33,7 +33,7 @@ from salesmart.functions.rates import (
     rate_for,
     zero_filled,
 )
-from salesmart.operators.joins import broadcast_if_bounded
+from salesmart.operators.joins import broadcast_if_bounded, spread_for_cpu
 from salesmart.schemas import RATE_CURRENCIES
 
 RATE_COLUMNS = tuple(c.lower() for c in RATE_CURRENCIES)
@@ -64,8 +64,12 @@ def pair_rows(config: DataFrame) -> DataFrame:
 
 
 def parse_payloads(payloads: DataFrame) -> DataFrame:
-    """Payload rows with ``is_object``, ``date_text``, ``rate_date`` and ``rates`` added."""
-    return payloads.withColumns(payload_columns(F.col("body")))
+    """Payload rows with ``is_object``, ``date_text``, ``rate_date`` and ``rates`` added.
+
+    Parsing JSON bodies is the expensive step, so it runs on all task slots even when
+    the payloads were landed as a single file.
+    """
+    return spread_for_cpu(payloads).withColumns(payload_columns(F.col("body")))
 
 
 def usable_condition() -> Column:
@@ -98,17 +102,15 @@ def considered_payloads(payloads: DataFrame, config: DataFrame) -> DataFrame:
     return joined.withColumn("missing", missing_pairs(F.col("rates"), F.col("pairs")))
 
 
-def missing_currencies(payloads: DataFrame, config: DataFrame) -> DataFrame:
-    """One row per (seq, currency) configured for a considered payload's base but absent from its rates."""
-    c = considered_payloads(payloads, config)
-    exploded = c.select("seq", "base", F.col("rate_date"), F.explode("missing").alias("currency"))
+def missing_from_considered(considered: DataFrame) -> DataFrame:
+    """One row per (seq, currency) missing from a considered payload."""
+    exploded = considered.select("seq", "base", F.col("rate_date"), F.explode("missing").alias("currency"))
     return exploded.dropDuplicates(["seq", "currency"])
 
 
-def extract_records(payloads: DataFrame, config: DataFrame) -> DataFrame:
-    """Rate records of complete payloads: ``seq, base, last_update, rates`` with exactly the wanted codes."""
-    c = considered_payloads(payloads, config).filter(F.size("missing") == 0)
-    return c.select(
+def records_from_considered(considered: DataFrame) -> DataFrame:
+    """Rate records of the complete considered payloads: ``seq, base, last_update, rates``."""
+    return considered.filter(F.size("missing") == 0).select(
         "seq",
         "base",
         F.col("date_text").alias("last_update"),
@@ -116,6 +118,16 @@ def extract_records(payloads: DataFrame, config: DataFrame) -> DataFrame:
     )
 
 
+def missing_currencies(payloads: DataFrame, config: DataFrame) -> DataFrame:
+    """One row per (seq, currency) configured for a considered payload's base but absent from its rates."""
+    return missing_from_considered(considered_payloads(payloads, config))
+
+
+def extract_records(payloads: DataFrame, config: DataFrame) -> DataFrame:
+    """Rate records of complete payloads: ``seq, base, last_update, rates`` with exactly the wanted codes."""
+    return records_from_considered(considered_payloads(payloads, config))
+
+
 def refusal_reason(config_pairs: Column) -> Column:
     """The first reason that refuses a parsed payload joined (left) to its base's configuration."""
     return (

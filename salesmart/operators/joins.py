@@ -48,3 +48,18 @@ def join_inventory(products: DataFrame, stock: DataFrame, max_rows: int = DEFAUL
         stock.select(F.col("id").alias("inventory_id"), F.col("quantity").alias("inv_quantity")), max_rows
     )
     return products.join(s, "inventory_id", "inner")
+
+
+def spread_for_cpu(df: DataFrame) -> DataFrame:
+    """Spread rows over all task slots before CPU-heavy per-row work when the scan is too narrow.
+
+    A source landed as a few large files is scanned by a few tasks; a round-robin
+    repartition then lets every core share expensive per-row work such as parsing JSON
+    bodies. Sources with enough partitions, and streams, are returned unchanged.
+    """
+    if df.isStreaming:
+        return df
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= slots:
+        return df
+    return df.repartition(slots)

@@ -105,28 +105,28 @@ def upsert_by_key(batch: DataFrame, table_path: str, key: str, staging_root: str
     """Merge ``batch`` (one row per key) into the keyed Parquet table at ``table_path``.
 
     Stored rows whose key the batch holds are replaced; other stored rows stay. The
-    table is partitioned by ``bucket = hash(key) mod buckets`` and only the buckets the
-    batch touches are rewritten (dynamic partition overwrite). The merged buckets are
-    first staged under ``staging_root`` because a path cannot be overwritten while it
-    is being read; a rerun of the same batch gives the same table.
+    table is partitioned by ``bucket = hash(key) mod buckets``; only buckets the batch
+    touches are read (the semi-join on the touched buckets prunes the others at run
+    time) and rewritten (dynamic partition overwrite). The merged buckets are first
+    staged under ``staging_root`` because a path cannot be overwritten while it is
+    being read; a rerun of the same batch gives the same table. Choose ``buckets`` so a
+    bucket holds roughly one file's worth of rows.
     """
     spark = batch.sparkSession
     incoming = batch.withColumn("bucket", key_bucket(F.col(key), buckets))
-    touched = [r["bucket"] for r in incoming.select("bucket").distinct().collect()]
     try:
         stored = spark.read.parquet(table_path)
-        has_table = True
     except AnalysisException:
-        has_table = False
-    if has_table and touched:
-        kept = stored.filter(F.col("bucket").isin(touched)).join(
-            incoming.select(key), key, "left_anti"
-        )
+        stored = None
+    if stored is not None:
+        # At most ``buckets`` rows: safe to broadcast.
+        touched = F.broadcast(incoming.select("bucket").distinct())
+        kept = stored.join(touched, "bucket", "left_semi").join(incoming.select(key), key, "left_anti")
         merged = kept.unionByName(incoming.select(*kept.columns))
     else:
         merged = incoming
     staging = f"{staging_root}/{uuid.uuid4().hex}"
-    merged.write.partitionBy("bucket").parquet(staging)
+    merged.repartition("bucket").write.partitionBy("bucket").parquet(staging)
     (
         spark.read.parquet(staging)
         .write.mode("overwrite")

@@ -134,18 +134,19 @@ def _summary_row(table: str, rule: str, column: str, count: Column) -> list[Colu
     ]
 
 
-def _rows_in_repeated_values(df: DataFrame, value: Column) -> Column:
-    """Scalar: number of rows whose (non-null) value occurs in two or more rows."""
+def _rows_in_repeated_values(df: DataFrame, value: Column, table: str, rule: str, column: str) -> DataFrame:
+    """One summary row: the number of rows whose (non-null) value occurs in two or more rows."""
     counts = df.select(value.alias("v")).filter(F.col("v").isNotNull()).groupBy("v").agg(F.count(F.lit(1)).alias("n"))
-    return counts.filter(F.col("n") >= 2).select(F.sum("n")).scalar()
+    return counts.filter(F.col("n") >= 2).agg(*_summary_row(table, rule, column, F.sum("n")))
 
 
 def constraint_summary(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Violation counts of every declared constraint, one row per rule (zero counts included).
 
     not_null and foreign_key count rows (repeats counted); unique counts rows whose value
-    occurs in two or more rows. Each figure is a scalar subquery, so the whole summary
-    is one query and every table is scanned once per kind of check.
+    occurs in two or more rows. The summary is one union of small aggregates, planned
+    and run as a single query whose independent stages run side by side; each table is
+    scanned once for its null counts, once per key check and once per reference.
     """
     parts: list[DataFrame] = []
     for table, cols in NOT_NULL_RULES.items():
@@ -162,17 +163,12 @@ def constraint_summary(tables: Mapping[str, DataFrame]) -> DataFrame:
                 F.col("s.violations").cast(T.LongType()).alias("violations"),
             )
         )
-    spark = next(iter(tables.values())).sparkSession
-    one = spark.range(1)
     for table in KEYED_TABLES:
-        parts.append(one.select(*_summary_row(table, "unique", "id", _rows_in_repeated_values(tables[table], F.col("id")))))
-    shoppers = tables["shoppers"]
-    parts.append(
-        one.select(*_summary_row("shoppers", "unique", "email", _rows_in_repeated_values(shoppers, email_key(F.col("email")))))
-    )
+        parts.append(_rows_in_repeated_values(tables[table], F.col("id"), table, "unique", "id"))
+    parts.append(_rows_in_repeated_values(tables["shoppers"], email_key(F.col("email")), "shoppers", "unique", "email"))
     for child, column, parent in FOREIGN_KEYS:
         bad = dangling_references(tables[child].select(column), column, tables[parent])
-        parts.append(one.select(*_summary_row(child, "foreign_key", column, bad.select(F.count(F.lit(1))).scalar())))
+        parts.append(bad.agg(*_summary_row(child, "foreign_key", column, F.count(F.lit(1)))))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

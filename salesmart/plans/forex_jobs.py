@@ -15,9 +15,11 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.storagelevel import StorageLevel
 
+from salesmart.functions.dates import valid_iso_date
 from salesmart.operators import analytics
 from salesmart.operators import forex as fx
 from salesmart.schemas import RATE_RECORDS, RATE_TABLE
@@ -58,12 +60,17 @@ def extract_rate_records(payloads: DataFrame, config: DataFrame, records_path: s
     """Append the rate records of complete, configured payloads to ``records_path`` as JSON Lines.
 
     Returns the records of this run. Payloads lacking a configured currency are
-    reported (and stored under ``rejects_path`` when given) and yield no record.
+    reported (and stored under ``rejects_path`` when given) and yield no record. The
+    payload bodies are parsed once: the parsed, configured payloads are persisted for
+    the report, the rejects and the records, then released.
     """
-    report_missing_currencies(fx.missing_currencies(payloads, config), rejects_path)
-    records = fx.extract_records(payloads, config)
-    jsonl_append(records, records_path)
-    return records
+    considered = fx.considered_payloads(payloads, config).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        report_missing_currencies(fx.missing_from_considered(considered), rejects_path)
+        jsonl_append(fx.records_from_considered(considered), records_path)
+    finally:
+        considered.unpersist()
+    return fx.extract_records(payloads, config)
 
 
 def read_rate_records(spark: SparkSession, path: str) -> DataFrame:
@@ -72,12 +79,22 @@ def read_rate_records(spark: SparkSession, path: str) -> DataFrame:
 
 
 def load_rate_table(spark: SparkSession, records: DataFrame, table: str, location: str) -> DataFrame:
-    """Load rate records into the daily rate table (created if absent); only new keys are inserted."""
+    """Load rate records into the daily rate table (created if absent); only new keys are inserted.
+
+    Records with a missing or malformed last_update are rejected and counted by an
+    observation on the same pass that inserts the rest.
+    """
     create_text_table(spark, table, RATE_TABLE, location)
-    rejected = fx.rejected_records(records).count()
-    if rejected:
-        log.warning("rejected %d rate records with a missing or malformed last_update", rejected)
-    insert_new_keys(fx.daily_rates(records), table, RATE_KEYS)
+    counter = Observation("rate_records")
+    observed = records.observe(
+        counter,
+        F.count(F.lit(1)).alias("records"),
+        F.count_if(valid_iso_date(F.col("last_update")).isNull()).alias("rejected"),
+    )
+    insert_new_keys(fx.daily_rates(observed), table, RATE_KEYS)
+    seen = counter.get
+    if seen.get("rejected"):
+        log.warning("rejected %d of %d rate records: missing or malformed last_update", seen["rejected"], seen["records"])
     return spark.table(table)
 
 
