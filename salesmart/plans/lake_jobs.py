@@ -92,6 +92,32 @@ def ingest_incremental(
     return sales.stamp_partition(prepare_for_landing(fresh, table), run_date)
 
 
+def ingest_incremental_jdbc(
+    spark: SparkSession,
+    url: str,
+    source_table: str,
+    lake_root: str,
+    table: str,
+    run_date: str | dt.date,
+    key: str = "id",
+    num_partitions: int = 8,
+    properties: dict | None = None,
+) -> DataFrame:
+    """Insert-only incremental load from a database table into the lake.
+
+    The mark is the largest ``key`` already in the lake (none for a missing or empty
+    lake); the database evaluates ``key > mark`` itself and the rows are fetched in
+    ``num_partitions`` parallel key ranges. Returns the appended rows.
+    """
+    from salesmart.sources.jdbc import jdbc_scan_above
+
+    parse_run_date(run_date)
+    mark = lake.high_water_mark(spark, lake.table_location(lake_root, table), key)
+    fresh = jdbc_scan_above(spark, url, source_table, key, mark, num_partitions, properties)
+    lake.append_partition(prepare_for_landing(fresh, table), lake_root, table, run_date)
+    return sales.stamp_partition(prepare_for_landing(fresh, table), run_date)
+
+
 def create_report_table(spark: SparkSession, database: str, table: str, location: str) -> str:
     """Create the report database and its partitioned report table unless present; returns its name."""
     create_database(spark, database, f"{location}/{database}.db")

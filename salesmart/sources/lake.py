@@ -16,10 +16,9 @@ date's folder, so landing a large table stays parallel.
 from __future__ import annotations
 
 import datetime as dt
-import re
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -27,9 +26,6 @@ from salesmart.functions.dates import date_parts, parse_run_date
 from salesmart.operators.sales import stamp_partition
 from salesmart.schemas import PARTITION_COLUMNS
 
-_PARTITION_IN_PATH = re.compile(r"/year=(\d{4})/month=(\d{2})/day=(\d{2})/")
-
-
 def table_location(root: str, table: str) -> str:
     return f"{root.rstrip('/')}/{table}"
 
@@ -74,17 +70,28 @@ def read_lake(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame
     return spark.read.schema(lake_schema(schema)).parquet(path)
 
 
-def snapshot_dates(spark: SparkSession, path: str) -> list[dt.date]:
-    """The dates of the table's snapshots, from the file listing (no data is read)."""
+def _partition_day() -> Column:
+    """The ``YYYY-MM-DD`` text of a row's partition, built from the partition columns only."""
+    return F.concat_ws("-", F.col("year"), F.col("month"), F.col("day"))
+
+
+def latest_snapshot_date(spark: SparkSession, path: str, as_of: str | dt.date) -> dt.date | None:
+    """The latest snapshot date on or before ``as_of``, or None.
+
+    Only partition columns are read and the date condition prunes later partitions
+    while listing, so one small value comes back whatever the size of the lake.
+    """
+    cutoff = parse_run_date(as_of)
     if not lake_exists(spark, path):
-        return []
-    files = spark.read.parquet(path).inputFiles()
-    found = set()
-    for f in files:
-        m = _PARTITION_IN_PATH.search(f)
-        if m:
-            found.add(dt.date(int(m.group(1)), int(m.group(2)), int(m.group(3))))
-    return sorted(found)
+        return None
+    text = (
+        spark.read.schema(lake_schema(T.StructType([])))
+        .parquet(path)
+        .filter(_partition_day() <= F.lit(cutoff.isoformat()))
+        .agg(F.max(_partition_day()).alias("d"))
+        .first()["d"]
+    )
+    return dt.date.fromisoformat(text) if text else None
 
 
 def partition_filter(run_date: str | dt.date):
@@ -99,11 +106,10 @@ def read_partition(spark: SparkSession, path: str, schema: T.StructType, run_dat
 
 def read_snapshot_as_of(spark: SparkSession, path: str, schema: T.StructType, as_of: str | dt.date) -> DataFrame:
     """Exactly the latest snapshot on or before ``as_of``, partition columns removed; empty if none."""
-    cutoff = parse_run_date(as_of)
-    eligible = [d for d in snapshot_dates(spark, path) if d <= cutoff]
-    if not eligible:
+    chosen = latest_snapshot_date(spark, path, as_of)
+    if chosen is None:
         return spark.createDataFrame([], schema)
-    return read_partition(spark, path, schema, eligible[-1]).drop(*PARTITION_COLUMNS)
+    return read_partition(spark, path, schema, chosen).drop(*PARTITION_COLUMNS)
 
 
 def high_water_mark(spark: SparkSession, path: str, key: str = "id"):

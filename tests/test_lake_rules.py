@@ -83,7 +83,7 @@ def test_incremental_load_into_missing_empty_and_current_lakes(spark):
     assert full.count() == 4
 
 
-def test_snapshot_as_of_picks_exactly_one_snapshot(spark):
+def test_snapshot_as_of_picks_exactly_one_snapshot(spark, capsys):
     root = tempfile.mkdtemp(prefix="lake-", dir="/tmp")
     for i, day in enumerate(["2023-01-31", "2023-02-28", "2023-03-31"]):
         lake.land_snapshot(_orders(spark, range(i + 1)), root, "car_orders", day)
@@ -92,8 +92,10 @@ def test_snapshot_as_of_picks_exactly_one_snapshot(spark):
     assert lake.read_snapshot_as_of(spark, path, CAR_ORDERS, "2023-02-28").count() == 2
     picked = lake.read_snapshot_as_of(spark, path, CAR_ORDERS, "2023-03-15")
     assert picked.count() == 2 and picked.columns == CAR_ORDERS.names
-    plan = picked._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters" in plan
+    capsys.readouterr()
+    picked.explain("formatted")
+    plan = capsys.readouterr().out
+    assert "PartitionFilters: [isnotnull(year" in plan and "(month" in plan
 
 
 def test_csv_round_trip_keeps_every_value(spark):
@@ -117,3 +119,16 @@ def test_malformed_csv_fails_instead_of_dropping(spark):
         fh.write('id,user_id,address,city,postcode,country\n1,2,"open quote,x,y,z\n')
     with pytest.raises(Exception):
         csv_load_typed(spark, path, SHOPPER_ADDRESSES).collect()
+
+
+def test_schema_file_scan_applies_the_stored_schema(spark):
+    import json
+
+    folder = tempfile.mkdtemp(prefix="schema-", dir="/tmp")
+    _orders(spark, [5, 6]).write.parquet(f"{folder}/orders")
+    with open(f"{folder}/orders.json", "w") as fh:
+        json.dump(json.loads(CAR_ORDERS.json()), fh)
+    from salesmart.sources.files import schema_file_scan
+
+    df = schema_file_scan(spark, f"{folder}/orders", f"{folder}/orders.json")
+    assert df.schema == CAR_ORDERS and sorted(r["id"] for r in df.collect()) == [5, 6]
