@@ -274,6 +274,23 @@ def missing_days(records: DataFrame) -> DataFrame:
     return candidates.join(days, ["base", "day"], "left_anti").select("base", F.col("day").alias("missing_date"))
 
 
+def monthly_coverage(records: DataFrame) -> DataFrame:
+    """Per base and month of its loaded span: calendar days, loaded days and their ratio.
+
+    The span runs from the base's first to its last loaded day, so the first and last
+    months count only their days inside it. The day calendar is bounded by the span.
+    """
+    days = loaded_days(records)
+    span = days.groupBy("base").agg(F.min("day").alias("lo"), F.max("day").alias("hi"))
+    calendar = span.select("base", F.explode(F.sequence("lo", "hi")).alias("day"))
+    marked = calendar.join(days.withColumn("loaded", F.lit(1)), ["base", "day"], "left")
+    agg = marked.groupBy("base", F.date_format("day", "yyyy-MM").alias("month")).agg(
+        F.count(F.lit(1)).cast(T.IntegerType()).alias("calendar_days"),
+        F.count("loaded").alias("loaded_days"),
+    )
+    return agg.withColumn("coverage", F.col("loaded_days") / F.col("calendar_days"))
+
+
 def record_conflicts(records: DataFrame) -> DataFrame:
     """(base, day) keys with two or more records: records, distinct rate tuples, rows with a seq."""
     d = dated_records(records)

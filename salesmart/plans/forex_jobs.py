@@ -165,6 +165,11 @@ def missing_rate_days(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fx.missing_days(read_table(spark, tables_dir, "rate_records"))
 
 
+def rate_coverage_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per base and month: calendar days of the loaded span, days with a loaded rate, coverage."""
+    return fx.monthly_coverage(read_table(spark, tables_dir, "rate_records"))
+
+
 def rate_as_of_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each order with the EUR-to-USD rate of the latest loaded day on or before its day."""
     daily = fx.daily_rates(read_table(spark, tables_dir, "rate_records"))
@@ -253,6 +258,18 @@ SELECT base, d AS missing_date FROM cand
 WHERE NOT EXISTS (SELECT 1 FROM loaded WHERE loaded.base = cand.base AND loaded.day = cand.d)
 """
 
+RATE_COVERAGE_BY_MONTH_SQL = f"""
+WITH loaded AS (
+  SELECT DISTINCT base, {_DQ_VALID_DAY} AS day FROM rate_records
+), days AS (SELECT * FROM loaded WHERE day IS NOT NULL),
+span AS (SELECT base, min(day) AS lo, max(day) AS hi FROM days GROUP BY base),
+cal AS (SELECT base, unnest(generate_series(lo, hi, INTERVAL 1 DAY))::DATE AS d FROM span)
+SELECT c.base, strftime(c.d, '%Y-%m') AS month, count(*)::INTEGER AS calendar_days,
+       count(l.day)::BIGINT AS loaded_days, count(l.day) / count(*) AS coverage
+FROM cal c LEFT JOIN days l ON l.base = c.base AND l.day = c.d
+GROUP BY 1, 2
+"""
+
 RATE_AS_OF_ORDERS_SQL = f"""
 WITH {DAILY_RATES_CTE}, eur AS (SELECT last_update, usd FROM daily WHERE base = 'EUR'),
 o AS (SELECT DISTINCT * FROM car_orders WHERE created_at IS NOT NULL)
