@@ -23,6 +23,7 @@ from pyspark.sql import types as T
 from salesmart.functions.dates import month_text
 from salesmart.functions.text import payment_method, trim_blanks
 from salesmart.operators.joins import broadcast_if_bounded
+from salesmart.operators.keys import with_prior_max
 
 # Vehicle categories given their own column in the monthly pivot, as (column, Category value).
 PIVOT_CATEGORIES = (
@@ -337,3 +338,22 @@ def running_units_by_vehicle(orders: DataFrame, lines: DataFrame) -> DataFrame:
     )
     w = Window.partitionBy("product_id").orderBy("order_date").rowsBetween(Window.unboundedPreceding, 0)
     return daily.select("product_id", "order_date", "units", F.sum("units").over(w).alias("running_units"))
+
+
+def backdated_orders(orders: DataFrame) -> DataFrame:
+    """Orders entered after an order with a later creation time.
+
+    Order ids rise with entry time, so an order whose creation time lies before the
+    latest creation time among all smaller ids was entered late (back-dated); it changes
+    cumulative reports already produced for the days in between. ``entered_after`` is
+    that latest earlier-entered creation time and ``days_back`` the calendar days between.
+    """
+    o = orders.select("id", "created_at").filter(F.col("created_at").isNotNull()).distinct()
+    marked = with_prior_max(o, "id", "created_at", "entered_after")
+    late = marked.filter(F.col("created_at") < F.col("entered_after"))
+    return late.select(
+        "id",
+        "created_at",
+        "entered_after",
+        F.datediff(F.to_date("entered_after"), F.to_date("created_at")).cast(T.IntegerType()).alias("days_back"),
+    )

@@ -75,6 +75,39 @@ def assign_dense_ids(df: DataFrame, key: str, start_after: int, new_col: str = "
     return numbered.select(new_col, *df.columns)
 
 
+def with_prior_max(df: DataFrame, key: str, value: str, out_col: str, ranges: int | None = None) -> DataFrame:
+    """Add ``out_col``: the greatest ``value`` among rows whose ``key`` is strictly smaller.
+
+    A running maximum in global key order without a single-partition window: rows are
+    cut into key ranges at quantiles of the key, each range takes its running maximum
+    by its own window, and the maximum of all earlier ranges (one value per range,
+    computed once and used as a literal) is folded in. Rows with a null key are dropped.
+    """
+    spark = df.sparkSession
+    if ranges is None:
+        ranges = max(1, int(spark.conf.get("spark.sql.shuffle.partitions", "8")))
+    keyed = df.filter(F.col(key).isNotNull())
+    data_type = df.schema[value].dataType
+    bounds = _range_bounds(keyed, key, ranges)
+    ranged = keyed.withColumn("_range", _range_index(F.col(key), bounds))
+    per_range = ranged.groupBy("_range").agg(F.max(value).alias("m"), F.max(value).cast("string").alias("text"))
+    maxima = sorted((r["_range"], r["m"], r["text"]) for r in per_range.collect())
+    pairs: list[Column] = []
+    best, best_text = None, None
+    for idx, m, text in maxima:
+        if best_text is not None:
+            pairs += [F.lit(idx), F.lit(best_text)]
+        if m is not None and (best is None or m > best):
+            best, best_text = m, text
+    within = F.max(value).over(
+        Window.partitionBy("_range").orderBy(F.col(key)).rangeBetween(Window.unboundedPreceding, -1)
+    )
+    if pairs:
+        earlier = F.element_at(F.create_map(*pairs), F.col("_range")).cast(data_type)
+        within = F.greatest(within, earlier)
+    return ranged.withColumn(out_col, within).drop("_range")
+
+
 # ---------------------------------------------------------------------------
 # Versions
 

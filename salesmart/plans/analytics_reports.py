@@ -279,3 +279,20 @@ SELECT product_id, order_date, units,
        sum(units) OVER (PARTITION BY product_id ORDER BY order_date ROWS UNBOUNDED PRECEDING)::BIGINT AS running_units
 FROM d
 """
+
+
+def backdated_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders entered after later-dated orders, with how far back they reach."""
+    return A.backdated_orders(_t(spark, tables_dir, "car_orders"))
+
+
+BACKDATED_ORDERS_SQL = """
+WITH o AS (SELECT DISTINCT id, created_at FROM car_orders WHERE created_at IS NOT NULL),
+m AS (
+  SELECT id, created_at,
+         max(created_at) OVER (ORDER BY id RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS entered_after
+  FROM o
+)
+SELECT id, created_at, entered_after, datediff('day', created_at::DATE, entered_after::DATE)::INTEGER AS days_back
+FROM m WHERE created_at < entered_after
+"""
