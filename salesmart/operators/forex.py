@@ -141,10 +141,22 @@ def refusal_reason(config_pairs: Column) -> Column:
 
 
 def classify_payloads(payloads: DataFrame, config: DataFrame) -> DataFrame:
-    """Every payload row with its refusal ``reason`` (null when usable) and its wanted ``pairs``."""
+    """Every payload row with its refusal ``reason`` (null when usable), wanted ``pairs`` and ``missing`` codes."""
     parsed = parse_payloads(payloads)
     joined = _with_config(parsed, config, "left")
-    return joined.withColumn("reason", refusal_reason(F.col("pairs")))
+    return joined.withColumns(
+        {"reason": refusal_reason(F.col("pairs")), "missing": missing_pairs(F.col("rates"), F.col("pairs"))}
+    )
+
+
+def accepted_records(classified: DataFrame) -> DataFrame:
+    """Rate records of the classified payloads that were not refused."""
+    return records_from_considered(classified.filter(F.col("reason").isNull()))
+
+
+def missing_from_classified(classified: DataFrame) -> DataFrame:
+    """One row per (seq, currency) missing from a payload refused for a missing currency."""
+    return missing_from_considered(classified.filter(F.col("reason") == F.lit("missing_currency")))
 
 
 def quarantine(classified: DataFrame) -> DataFrame:

@@ -11,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Dimension sides up to this many rows are broadcast; above it the join shuffles.
-DEFAULT_BROADCAST_ROWS = 2_000_000
+# Dimension sides up to this many rows are broadcast (a projected catalogue of that size is
+# tens of MB); above it the join shuffles.
+DEFAULT_BROADCAST_ROWS = 1_000_000
 
 
 def row_count_at_most(df: DataFrame, max_rows: int) -> bool:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from salesmart.functions.text import email_key
-from salesmart.operators.joins import broadcast_if_bounded
+from salesmart.operators.joins import DEFAULT_BROADCAST_ROWS, broadcast_if_bounded
 
 # NOT NULL columns of the source schema, per table.
 NOT_NULL_RULES: dict[str, tuple[str, ...]] = {
@@ -75,7 +75,7 @@ def duplicate_keys(table_name: str, df: DataFrame, key: str = "id") -> DataFrame
     )
 
 
-def _parent_ids(parent: DataFrame, max_rows: int = 2_000_000) -> DataFrame:
+def _parent_ids(parent: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     return broadcast_if_bounded(parent.select(F.col("id").alias("_pid")).distinct(), max_rows)
 
 

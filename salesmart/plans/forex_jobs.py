@@ -56,20 +56,28 @@ def report_missing_currencies(missing: DataFrame, path: str | None = None) -> li
     return summary
 
 
-def extract_rate_records(payloads: DataFrame, config: DataFrame, records_path: str, rejects_path: str | None = None) -> DataFrame:
+def extract_rate_records(
+    payloads: DataFrame,
+    config: DataFrame,
+    records_path: str,
+    rejects_path: str | None = None,
+    quarantine_path: str | None = None,
+) -> DataFrame:
     """Append the rate records of complete, configured payloads to ``records_path`` as JSON Lines.
 
-    Returns the records of this run. Payloads lacking a configured currency are
-    reported (and stored under ``rejects_path`` when given) and yield no record. The
-    payload bodies are parsed once: the parsed, configured payloads are persisted for
-    the report, the rejects and the records, then released.
+    Returns the records of this run. Every refused payload is kept apart with its reason
+    under ``quarantine_path`` (when given); payloads lacking a configured currency are
+    also reported by base and currency (and stored under ``rejects_path``). The bodies are
+    parsed and classified once; that result is persisted for the three outputs.
     """
-    considered = fx.considered_payloads(payloads, config).persist(StorageLevel.MEMORY_AND_DISK)
+    classified = fx.classify_payloads(payloads, config).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        report_missing_currencies(fx.missing_from_considered(considered), rejects_path)
-        jsonl_append(fx.records_from_considered(considered), records_path)
+        if quarantine_path is not None:
+            fx.quarantine(classified).write.mode("append").parquet(quarantine_path)
+        report_missing_currencies(fx.missing_from_classified(classified), rejects_path)
+        jsonl_append(fx.accepted_records(classified), records_path)
     finally:
-        considered.unpersist()
+        classified.unpersist()
     return fx.extract_records(payloads, config)
 
 
@@ -117,7 +125,7 @@ def forex_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
     work = new_work_dir(spark, "forex-extract")
     payloads = read_table(spark, tables_dir, "fx_payloads")
     config = read_table(spark, tables_dir, "fx_pairs")
-    return extract_rate_records(payloads, config, f"{work}/records", f"{work}/rejects")
+    return extract_rate_records(payloads, config, f"{work}/records", f"{work}/rejects", f"{work}/quarantine")
 
 
 def forex_missing_currency_check(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -130,7 +138,7 @@ def forex_rates_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     work = new_work_dir(spark, "forex-run")
     payloads = read_table(spark, tables_dir, "fx_payloads")
     config = read_table(spark, tables_dir, "fx_pairs")
-    extract_rate_records(payloads, config, f"{work}/records", f"{work}/rejects")
+    extract_rate_records(payloads, config, f"{work}/records", f"{work}/rejects", f"{work}/quarantine")
     records = read_rate_records(spark, f"{work}/records")
     return load_rate_table(spark, records, unique_name("rates"), f"{work}/rates")
 

@@ -172,3 +172,45 @@ def test_as_of_rate_uses_latest_day_on_or_before(spark):
         3: (dt.date(2020, 1, 5), 2.0),
         4: (dt.date(2020, 1, 5), 2.0),
     }
+
+
+def _report_rows(df):
+    return sorted((r["Make"], r["Model"], r["Sales"], r["Revenue"], r["LeftOver"], r["day"]) for r in df.collect())
+
+
+def test_daily_job_reruns_and_next_day_leave_the_partition_unchanged(spark):
+    from salesmart.plans import lake_jobs
+
+    work = tempfile.mkdtemp(prefix="sales-job-", dir="/tmp")
+    orders, lines, vehicles, stock = _golden(spark)
+    sources = {"car_orders": orders, "order_lines": lines, "vehicles": vehicles, "stock_levels": stock}
+    db = unique_name("reports")
+    first = _report_rows(lake_jobs.run_sales_job(spark, sources, f"{work}/lake", f"{work}/wh", "2000-06-30", database=db))
+    assert first == [
+        ("Acme", "Swift", 4, D("100.50"), 1, "30"),
+        ("Acme", "Swift", 6, D("401.25"), -1, "30"),
+    ]
+    again = _report_rows(lake_jobs.run_sales_job(spark, sources, f"{work}/lake", f"{work}/wh", "2000-06-30", database=db))
+    nxt = _report_rows(lake_jobs.run_sales_job(spark, sources, f"{work}/lake", f"{work}/wh", "2000-07-01", database=db))
+    table = spark.table(f"`{db}`.`daily_gross_revenue`")
+    kept = _report_rows(table.filter("year = '2000' AND month = '06' AND day = '30'"))
+    assert again == first and kept == first
+    assert [r[2] for r in nxt] == [6, 13]
+
+
+def test_backfill_rerun_of_one_date_replaces_only_its_partition(spark):
+    from salesmart.plans import lake_jobs
+
+    work = tempfile.mkdtemp(prefix="backfill-", dir="/tmp")
+    orders, lines, vehicles, stock = _golden(spark)
+    sources = {"car_orders": orders, "order_lines": lines, "vehicles": vehicles, "stock_levels": stock}
+    name = lake_jobs.create_report_table(spark, unique_name("reports"), "daily_gross_revenue", f"{work}/wh")
+    lake_jobs.backfill_sales_reports(spark, sources, name, ["2000-06-29", "2000-06-30"])
+    fewer_lines = lines.filter("id <> 4")
+    rerun = dict(sources, order_lines=fewer_lines)
+    lake_jobs.backfill_sales_reports(spark, rerun, name, ["2000-06-30"])
+    table = spark.table(name)
+    day29 = _report_rows(table.filter("day = '29'"))
+    day30 = _report_rows(table.filter("day = '30'"))
+    assert day29 == [("Acme", "Swift", 3, D("201.00"), 2, "29"), ("Acme", "Swift", 4, D("100.50"), 1, "29")]
+    assert day30 == [("Acme", "Swift", 3, D("201.00"), 2, "30"), ("Acme", "Swift", 4, D("100.50"), 1, "30")]
