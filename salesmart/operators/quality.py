@@ -7,7 +7,8 @@ return the violating rows (or their counts) instead.
 Plan shape: each table is scanned once per kind of check; per-row checks are
 expressed as arrays of candidate violations that are exploded in the same stage;
 key checks group on the key with partial aggregation, and foreign keys are anti-joins
-against the distinct parent ids (broadcast only when the parent is proven small).
+against the parent ids (broadcast after a size check only for parents whose size is fixed
+by the catalogue; parents that grow with the data are shuffled and left to AQE).
 """
 
 from __future__ import annotations
@@ -75,19 +76,27 @@ def duplicate_keys(table_name: str, df: DataFrame, key: str = "id") -> DataFrame
     )
 
 
-def _parent_ids(parent: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    return broadcast_if_bounded(parent.select(F.col("id").alias("_pid")).distinct(), max_rows)
+# Parent tables whose size is fixed by the catalogue, not by the data volume: their ids
+# may be broadcast after a size check. Other parents are joined by shuffle and left to AQE.
+BOUNDED_PARENTS = frozenset({"vehicles", "stock_levels"})
 
 
-def dangling_references(child: DataFrame, column: str, parent: DataFrame) -> DataFrame:
-    """Child rows whose non-null ``column`` names no parent id."""
+def _parent_ids(parent: DataFrame, bounded: bool) -> DataFrame:
+    ids = parent.select(F.col("id").alias("_pid"))
+    return broadcast_if_bounded(ids, DEFAULT_BROADCAST_ROWS) if bounded else ids
+
+
+def dangling_references(child: DataFrame, column: str, parent: DataFrame, bounded_parent: bool = False) -> DataFrame:
+    """Child rows whose non-null ``column`` names no parent id (an anti-join on the parent ids)."""
     refs = child.filter(F.col(column).isNotNull())
-    return refs.join(_parent_ids(parent), refs[column] == F.col("_pid"), "left_anti")
+    return refs.join(_parent_ids(parent, bounded_parent), refs[column] == F.col("_pid"), "left_anti")
 
 
-def foreign_key_violations(table_name: str, child: DataFrame, column: str, parent: DataFrame) -> DataFrame:
+def foreign_key_violations(
+    table_name: str, child: DataFrame, column: str, parent: DataFrame, bounded_parent: bool = False
+) -> DataFrame:
     """One row per distinct (table, row id, column, missing id) of a dangling reference."""
-    bad = dangling_references(child.select("id", column), column, parent)
+    bad = dangling_references(child.select("id", column), column, parent, bounded_parent)
     return bad.select(
         F.lit(table_name).alias("table_name"),
         F.col("id").alias("row_id"),
@@ -167,7 +176,7 @@ def constraint_summary(tables: Mapping[str, DataFrame]) -> DataFrame:
         parts.append(_rows_in_repeated_values(tables[table], F.col("id"), table, "unique", "id"))
     parts.append(_rows_in_repeated_values(tables["shoppers"], email_key(F.col("email")), "shoppers", "unique", "email"))
     for child, column, parent in FOREIGN_KEYS:
-        bad = dangling_references(tables[child].select(column), column, tables[parent])
+        bad = dangling_references(tables[child].select(column), column, tables[parent], parent in BOUNDED_PARENTS)
         parts.append(bad.agg(*_summary_row(child, "foreign_key", column, F.count(F.lit(1)))))
     out = parts[0]
     for p in parts[1:]:

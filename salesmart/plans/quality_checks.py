@@ -60,7 +60,9 @@ FROM (SELECT *, count(*) AS n FROM {t} GROUP BY ALL) GROUP BY id HAVING sum(n) >
 def foreign_key_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """References to parent rows that do not exist, for the five foreign keys."""
     t = _tables(spark, tables_dir, Q.KEYED_TABLES)
-    return _union([Q.foreign_key_violations(c, t[c], col, t[p]) for c, col, p in Q.FOREIGN_KEYS])
+    return _union(
+        [Q.foreign_key_violations(c, t[c], col, t[p], p in Q.BOUNDED_PARENTS) for c, col, p in Q.FOREIGN_KEYS]
+    )
 
 
 FOREIGN_KEY_VIOLATIONS_SQL = "\nUNION ALL\n".join(
