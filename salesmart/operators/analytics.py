@@ -173,6 +173,7 @@ def top_vehicles_by_units(lines: DataFrame, vehicles: DataFrame, n: int = 10) ->
     per = _with_vehicles(_lines_per_product(lines), vehicles, "Make", "Model").filter(F.col("units").isNotNull())
     order = [F.desc("units"), F.asc("product_id")]
     top = per.orderBy(*order).limit(n)
+    # At most ``n`` rows reach this numbering window.
     return top.select(
         F.row_number().over(Window.orderBy(*order)).cast(T.IntegerType()).alias("rank"),
         "product_id",
@@ -203,6 +204,7 @@ def top_shoppers_by_spend(orders: DataFrame, shoppers: DataFrame, n: int = 20) -
     ranked = per.join(s, "user_id", "inner")
     order = [F.desc("spend"), F.asc("user_id")]
     top = ranked.orderBy(*order).limit(n)
+    # At most ``n`` rows reach this numbering window.
     return top.select(
         F.row_number().over(Window.orderBy(*order)).cast(T.IntegerType()).alias("rank"),
         "user_id",
