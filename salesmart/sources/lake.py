@@ -65,6 +65,11 @@ def lake_exists(spark: SparkSession, path: str) -> bool:
         return False
 
 
+def drop_partition_columns(df: DataFrame) -> DataFrame:
+    """The rows of a lake read without the ``year``, ``month``, ``day`` partition columns."""
+    return df.drop(*PARTITION_COLUMNS)
+
+
 def read_lake(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Every partition of a lake table, read with ``schema`` and text partition columns."""
     return spark.read.schema(lake_schema(schema)).parquet(path)
@@ -109,7 +114,7 @@ def read_snapshot_as_of(spark: SparkSession, path: str, schema: T.StructType, as
     chosen = latest_snapshot_date(spark, path, as_of)
     if chosen is None:
         return spark.createDataFrame([], schema)
-    return read_partition(spark, path, schema, chosen).drop(*PARTITION_COLUMNS)
+    return drop_partition_columns(read_partition(spark, path, schema, chosen))
 
 
 def high_water_mark(spark: SparkSession, path: str, key: str = "id"):
