@@ -7,6 +7,7 @@ Sub-commands:
 * ``ingest``         land one source table as the run date's lake snapshot
 * ``ingest-new``     append rows above the lake's high-water mark to the run date's partition
 * ``quality``        print the constraint violation counts of the six sales tables
+* ``generate``       write repeatable synthetic sales tables of any size (for load tests)
 
 Paths are explicit arguments; the session comes from ``spark-submit`` (or a local one).
 """
@@ -57,6 +58,14 @@ def _parser() -> argparse.ArgumentParser:
 
     q = sub.add_parser("quality", help="constraint violation counts")
     q.add_argument("--tables", required=True)
+
+    g = sub.add_parser("generate", help="write synthetic sales tables")
+    g.add_argument("--out", required=True, help="folder to write <table>.parquet into (must not exist)")
+    g.add_argument("--orders", type=int, required=True)
+    g.add_argument("--lines-per-order", type=int, default=4)
+    g.add_argument("--products", type=int, default=None)
+    g.add_argument("--hot-share", type=float, default=0.0, help="share of lines on vehicle 1 and orders of user 1")
+    g.add_argument("--seed", type=int, default=7)
     return p
 
 
@@ -82,6 +91,13 @@ def main(argv: list[str] | None = None) -> int:
     elif args.command == "ingest-new":
         source = read_table(spark, args.tables, args.table)
         lake_jobs.ingest_incremental(spark, source, args.lake, args.table, args.run_date, args.key)
+    elif args.command == "generate":
+        from salesmart.generate.tables import generate_sales_tables, write_sales_tables
+
+        tables = generate_sales_tables(
+            spark, args.orders, args.lines_per_order, args.seed, args.products, args.hot_share
+        )
+        write_sales_tables(tables, args.out)
     elif args.command == "quality":
         quality_checks.constraint_summary(spark, args.tables).orderBy("table_name", "rule", "column_name").show(100, False)
     return 0

@@ -58,8 +58,26 @@ def _conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
-def generate_orders(spark: SparkSession, n: int, n_users: int, seed: int = 1, as_of: dt.date = dt.date(2023, 12, 31)) -> DataFrame:
-    """Orders: user 1..n_users, total 10,000-100,000, three payment kinds, a time this century."""
+def _hot(seed: int, column: str, share: float, hot_value: int, other: Column) -> Column:
+    """``hot_value`` for a ``share`` of the ids (fixed by seed and id), ``other`` for the rest."""
+    if share <= 0:
+        return other
+    cut = int(round(share * 1_000_000))
+    return F.when(uniform_int(seed, f"{column}_hot", 0, 999_999) < F.lit(cut), F.lit(hot_value).cast(T.LongType())).otherwise(other)
+
+
+def generate_orders(
+    spark: SparkSession,
+    n: int,
+    n_users: int,
+    seed: int = 1,
+    as_of: dt.date = dt.date(2023, 12, 31),
+    hot_user_share: float = 0.0,
+) -> DataFrame:
+    """Orders: user 1..n_users, total 10,000-100,000, three payment kinds, a time this century.
+
+    ``hot_user_share`` of the orders go to user 1 (a fleet buyer), to exercise skew.
+    """
     start = dt.date(2000, 1, 1)
     span = (as_of - start).days
     seconds = uniform_int(seed, "created_at_s", 0, 86_399)
@@ -68,7 +86,7 @@ def generate_orders(spark: SparkSession, n: int, n_users: int, seed: int = 1, as
     )
     df = _ids(spark, n).select(
         "id",
-        uniform_int(seed, "user_id", 1, n_users).alias("user_id"),
+        _hot(seed, "user_id", hot_user_share, 1, uniform_int(seed, "user_id", 1, n_users)).alias("user_id"),
         cents(seed, "total", 10_000, 100_000).alias("total"),
         pick(seed, "payment", PAYMENTS).alias("payment"),
         F.to_timestamp_ntz(F.date_format(created, "yyyy-MM-dd HH:mm:ss")).alias("created_at"),
@@ -76,12 +94,17 @@ def generate_orders(spark: SparkSession, n: int, n_users: int, seed: int = 1, as
     return _conform(df, CAR_ORDERS)
 
 
-def generate_order_lines(spark: SparkSession, n: int, n_orders: int, n_products: int, seed: int = 2) -> DataFrame:
-    """Order lines: order 1..n_orders, vehicle 1..n_products, quantity 1-10, price 10,000-100,000."""
+def generate_order_lines(
+    spark: SparkSession, n: int, n_orders: int, n_products: int, seed: int = 2, hot_product_share: float = 0.0
+) -> DataFrame:
+    """Order lines: order 1..n_orders, vehicle 1..n_products, quantity 1-10, price 10,000-100,000.
+
+    ``hot_product_share`` of the lines name vehicle 1, to exercise skew.
+    """
     df = _ids(spark, n).select(
         "id",
         uniform_int(seed, "order_id", 1, n_orders).alias("order_id"),
-        uniform_int(seed, "product_id", 1, n_products).alias("product_id"),
+        _hot(seed, "product_id", hot_product_share, 1, uniform_int(seed, "product_id", 1, n_products)).alias("product_id"),
         uniform_int(seed, "quantity", 1, 10).alias("quantity"),
         cents(seed, "price", 10_000, 100_000).alias("price"),
     )
@@ -152,16 +175,34 @@ def generate_shopper_addresses(spark: SparkSession, n: int, n_users: int, seed:
     return _conform(df, SHOPPER_ADDRESSES)
 
 
-def generate_sales_tables(spark: SparkSession, orders: int, lines_per_order: int = 4, seed: int = 7) -> dict[str, DataFrame]:
-    """A consistent set of the six sales tables sized by the number of orders."""
+def generate_sales_tables(
+    spark: SparkSession,
+    orders: int,
+    lines_per_order: int = 4,
+    seed: int = 7,
+    n_products: int | None = None,
+    hot_share: float = 0.0,
+) -> dict[str, DataFrame]:
+    """A consistent set of the six sales tables sized by the number of orders.
+
+    ``hot_share`` sends that share of all lines to vehicle 1 and of all orders to user 1.
+    """
     n_users = max(1, orders // 10)
-    n_products = max(1, orders // 20)
+    n_products = n_products or max(1, orders // 20)
     n_stock = max(1, n_products * 2 // 3)
     return {
-        "car_orders": generate_orders(spark, orders, n_users, seed),
-        "order_lines": generate_order_lines(spark, orders * lines_per_order, orders, n_products, seed + 1),
+        "car_orders": generate_orders(spark, orders, n_users, seed, hot_user_share=hot_share),
+        "order_lines": generate_order_lines(
+            spark, orders * lines_per_order, orders, n_products, seed + 1, hot_product_share=hot_share
+        ),
         "vehicles": generate_vehicles(spark, n_products, n_stock, seed + 2),
         "stock_levels": generate_stock_levels(spark, n_stock, seed + 3),
         "shoppers": generate_shoppers(spark, n_users, seed + 4),
         "shopper_addresses": generate_shopper_addresses(spark, n_users * 3 // 2, n_users, seed + 5),
     }
+
+
+def write_sales_tables(tables: dict[str, DataFrame], folder: str) -> None:
+    """Write generated tables as ``<folder>/<table>.parquet``, the layout the jobs read."""
+    for name, df in tables.items():
+        df.write.mode("errorifexists").parquet(f"{folder.rstrip('/')}/{name}.parquet")

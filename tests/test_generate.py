@@ -36,3 +36,12 @@ def test_generated_tables_run_through_the_report(spark):
     report = sales.daily_gross_revenue(t["car_orders"], t["order_lines"], t["vehicles"], t["stock_levels"], "2023-06-30")
     rows = report.collect()
     assert rows and all(r["year"] == "2023" and r["Sales"] > 0 for r in rows)
+
+
+def test_hot_share_concentrates_lines_on_one_vehicle(spark):
+    t = G.generate_sales_tables(spark, 2_000, hot_share=0.33)
+    lines = t["order_lines"]
+    share = lines.filter("product_id = 1").count() / lines.count()
+    assert 0.30 < share < 0.37
+    orders = t["car_orders"]
+    assert 0.30 < orders.filter("user_id = 1").count() / orders.count() < 0.37
