@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 from salesmart.functions.dates import month_text
 from salesmart.functions.text import payment_method, trim_blanks
 from salesmart.operators.joins import broadcast_if_bounded
-from salesmart.operators.keys import with_prior_max
+from salesmart.operators.keys import canonical_by_email, with_prior_max
 
 # Vehicle categories given their own column in the monthly pivot, as (column, Category value).
 PIVOT_CATEGORIES = (
@@ -359,3 +359,37 @@ def backdated_orders(orders: DataFrame) -> DataFrame:
         "entered_after",
         F.datediff(F.to_date("entered_after"), F.to_date("created_at")).cast(T.IntegerType()).alias("days_back"),
     )
+
+
+def shopper_lifetime_value(orders: DataFrame, shoppers: DataFrame) -> DataFrame:
+    """Per canonical shopper (accounts merged by email key): accounts, orders, spend, first and
+    last order time and months with an order.
+
+    Orders count as in the other shopper reports (exact repeats once, versions all count,
+    null or unknown buyers dropped). Orders are summed per account first, so the fleet
+    buyer's orders collapse before they meet the account mapping.
+    """
+    mapping = canonical_by_email(shoppers).select(F.col("id").alias("user_id"), "canonical_id")
+    accounts = mapping.groupBy("canonical_id").agg(F.count(F.lit(1)).alias("accounts"))
+    per_month = (
+        distinct_orders(orders)
+        .filter(F.col("user_id").isNotNull())
+        .groupBy("user_id", month_text(F.col("created_at")).alias("month"))
+        .agg(
+            F.count(F.lit(1)).alias("orders"),
+            F.sum("total").alias("spend"),
+            F.min("created_at").alias("first_order_at"),
+            F.max("created_at").alias("last_order_at"),
+        )
+    )
+    joined = per_month.join(mapping, "user_id", "inner")
+    per_shopper = joined.groupBy("canonical_id").agg(
+        F.sum("orders").cast(T.LongType()).alias("orders"),
+        F.sum("spend").cast(T.DecimalType(20, 2)).alias("spend"),
+        F.min("first_order_at").alias("first_order_at"),
+        F.max("last_order_at").alias("last_order_at"),
+        F.countDistinct("month").alias("active_months"),
+    )
+    return per_shopper.join(accounts, "canonical_id", "inner").select(
+        "canonical_id", "accounts", "orders", "spend", "first_order_at", "last_order_at", "active_months"
+    )

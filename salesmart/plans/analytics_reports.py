@@ -296,3 +296,26 @@ m AS (
 SELECT id, created_at, entered_after, datediff('day', created_at::DATE, entered_after::DATE)::INTEGER AS days_back
 FROM m WHERE created_at < entered_after
 """
+
+
+def shopper_lifetime_value(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per canonical shopper (accounts merged by email): accounts, orders, spend, order span, active months."""
+    return A.shopper_lifetime_value(_t(spark, tables_dir, "car_orders"), _t(spark, tables_dir, "shoppers"))
+
+
+SHOPPER_LIFETIME_VALUE_SQL = f"""
+WITH k AS (SELECT id, lower(trim(email, {_WS})) AS email_key FROM shoppers),
+m AS (
+  SELECT id AS user_id,
+         CASE WHEN email_key IS NULL THEN id ELSE min(id) OVER (PARTITION BY email_key) END AS canonical_id
+  FROM k
+),
+acc AS (SELECT canonical_id, count(*)::BIGINT AS accounts FROM m GROUP BY 1)
+SELECT m.canonical_id, acc.accounts, count(*)::BIGINT AS orders, sum(o.total)::DECIMAL(20,2) AS spend,
+       min(o.created_at) AS first_order_at, max(o.created_at) AS last_order_at,
+       count(DISTINCT strftime(o.created_at, '%Y-%m'))::BIGINT AS active_months
+FROM (SELECT DISTINCT * FROM car_orders) o
+JOIN m ON m.user_id = o.user_id
+JOIN acc ON acc.canonical_id = m.canonical_id
+GROUP BY m.canonical_id, acc.accounts
+"""
