@@ -147,22 +147,37 @@ def store_report(spark: SparkSession, report: DataFrame, table_name: str) -> int
 
 def run_sales_job(
     spark: SparkSession,
-    sources: Mapping[str, DataFrame],
+    sources: Mapping[str, DataFrame] | None,
     lake_root: str,
     report_location: str,
     run_date: str | dt.date,
     database: str = "reports",
     table: str = "daily_gross_revenue",
 ) -> DataFrame:
-    """The daily sales job; returns the stored report partition of the run date."""
+    """The daily sales job; returns the stored report partition of the run date.
+
+    With ``sources`` the four tables are first landed as the run date's snapshot; with
+    ``None`` the job reports from the latest snapshots already in the lake on or before
+    the run date (for example to rebuild a report without landing again).
+    """
     parse_run_date(run_date)
-    for name in SALES_SOURCES:
-        ingest_snapshot(sources[name], lake_root, name, run_date)
+    if sources is not None:
+        for name in SALES_SOURCES:
+            ingest_snapshot(sources[name], lake_root, name, run_date)
     name = create_report_table(spark, database, table, report_location)
-    snap = {
-        n: lake.read_snapshot_as_of(spark, lake.table_location(lake_root, n), landed_schema(n), run_date)
-        for n in SALES_SOURCES
-    }
+    if sources is not None:
+        # The snapshot just landed for the run date is the latest one on or before it.
+        snap = {
+            n: lake.drop_partition_columns(
+                lake.read_partition(spark, lake.table_location(lake_root, n), landed_schema(n), run_date)
+            )
+            for n in SALES_SOURCES
+        }
+    else:
+        snap = {
+            n: lake.read_snapshot_as_of(spark, lake.table_location(lake_root, n), landed_schema(n), run_date)
+            for n in SALES_SOURCES
+        }
     report = sales.daily_gross_revenue(
         snap["car_orders"], snap["order_lines"], snap["vehicles"], snap["stock_levels"], run_date
     )

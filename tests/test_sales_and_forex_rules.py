@@ -214,3 +214,17 @@ def test_backfill_rerun_of_one_date_replaces_only_its_partition(spark):
     day30 = _report_rows(table.filter("day = '30'"))
     assert day29 == [("Acme", "Swift", 3, D("201.00"), 2, "29"), ("Acme", "Swift", 4, D("100.50"), 1, "29")]
     assert day30 == [("Acme", "Swift", 3, D("201.00"), 2, "30"), ("Acme", "Swift", 4, D("100.50"), 1, "30")]
+
+
+def test_daily_job_can_report_from_snapshots_already_landed(spark):
+    from salesmart.plans import lake_jobs
+
+    work = tempfile.mkdtemp(prefix="sales-job-", dir="/tmp")
+    orders, lines, vehicles, stock = _golden(spark)
+    sources = {"car_orders": orders, "order_lines": lines, "vehicles": vehicles, "stock_levels": stock}
+    db = unique_name("reports")
+    landed = _report_rows(lake_jobs.run_sales_job(spark, sources, f"{work}/lake", f"{work}/wh", "2000-06-30", database=db))
+    later = lake_jobs.run_sales_job(spark, None, f"{work}/lake", f"{work}/wh", "2000-07-02", database=db)
+    # From the 2000-06-30 snapshot, orders up to 2000-07-02 are all in it.
+    assert [r[2] for r in _report_rows(later)] == [6, 13]
+    assert landed[0][2] == 4
