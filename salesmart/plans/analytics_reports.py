@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from salesmart.operators import analytics as A
+from salesmart.operators.sales import late_restatements
+from salesmart.plans.sales_reports import BACKFILL_DATES
 from salesmart.sources.tables import read_table
 
 # DuckDB expression for "trimmed of surrounding white space" (blank, tab, LF, CR, FF, VT).
@@ -319,3 +321,45 @@ JOIN m ON m.user_id = o.user_id
 JOIN acc ON acc.canonical_id = m.canonical_id
 GROUP BY m.canonical_id, acc.accounts
 """
+
+
+def late_order_restatements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per 2023 month-end report and vehicle: what orders entered after that date add to it."""
+    orders = _t(spark, tables_dir, "car_orders")
+    return late_restatements(
+        orders,
+        _t(spark, tables_dir, "order_lines"),
+        _t(spark, tables_dir, "vehicles"),
+        _t(spark, tables_dir, "stock_levels"),
+        A.backdated_orders(orders),
+        BACKFILL_DATES,
+    )
+
+
+LATE_ORDER_RESTATEMENTS_SQL = """
+WITH o AS (SELECT DISTINCT id, created_at FROM car_orders WHERE created_at IS NOT NULL),
+m AS (
+  SELECT id, created_at,
+         max(created_at) OVER (ORDER BY id RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS entered_after
+  FROM o
+),
+late AS (SELECT * FROM m WHERE created_at < entered_after),
+dates AS (
+  SELECT d::DATE AS d FROM (VALUES ('2023-01-31'), ('2023-02-28'), ('2023-03-31'), ('2023-04-30'),
+    ('2023-05-31'), ('2023-06-30'), ('2023-07-31'), ('2023-08-31'), ('2023-09-30'), ('2023-10-31'),
+    ('2023-11-30'), ('2023-12-31')) t(d)
+),
+affected AS (
+  SELECT DISTINCT late.id, dates.d FROM late JOIN dates
+    ON late.created_at::DATE <= dates.d AND late.entered_after::DATE > dates.d
+)
+SELECT strftime(a.d, '%Y') AS year, strftime(a.d, '%m') AS month, strftime(a.d, '%d') AS day,
+       v.id AS product_id, v.Make, v.Model, count(DISTINCT l.order_id)::BIGINT AS late_orders,
+       sum(l.quantity)::BIGINT AS units, sum(co.total)::DECIMAL(20,2) AS revenue
+FROM affected a
+JOIN car_orders co ON co.id = a.id AND co.created_at::DATE <= a.d
+JOIN order_lines l ON l.order_id = co.id
+JOIN vehicles v ON v.id = l.product_id
+JOIN stock_levels s ON s.id = v.inventory_id
+GROUP BY a.d, v.id, v.Make, v.Model
+"""
