@@ -121,11 +121,12 @@ def valid_rate_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def forex_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rate records of complete payloads of configured bases, appended to a fresh JSON Lines folder."""
+    """Rate records of complete payloads of configured bases, as appended to a fresh JSON Lines folder."""
     work = new_work_dir(spark, "forex-extract")
     payloads = read_table(spark, tables_dir, "fx_payloads")
     config = read_table(spark, tables_dir, "fx_pairs")
-    return extract_rate_records(payloads, config, f"{work}/records", f"{work}/rejects", f"{work}/quarantine")
+    extract_rate_records(payloads, config, f"{work}/records", f"{work}/rejects", f"{work}/quarantine")
+    return read_rate_records(spark, f"{work}/records").select("seq", "base", "last_update", "rates")
 
 
 def forex_missing_currency_check(spark: SparkSession, tables_dir: str) -> DataFrame:
