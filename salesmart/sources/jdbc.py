@@ -34,6 +34,25 @@ def jdbc_key_bounds(spark: SparkSession, url: str, table: str, key: str, propert
     return (row[0], row[1]) if row is not None else (None, None)
 
 
+def range_read_options(key: str, lo, hi, mark, num_partitions: int) -> dict[str, str]:
+    """JDBC options that split a read above ``mark`` into ``num_partitions`` key ranges.
+
+    ``lo`` and ``hi`` are the table's smallest and largest key. No options (a single
+    connection) when the table is empty or holds nothing above the mark.
+    """
+    if lo is None or hi is None:
+        return {}
+    lower = lo if mark is None else max(lo, mark + 1)
+    if hi < lower:
+        return {}
+    return {
+        "partitionColumn": key,
+        "lowerBound": str(lower),
+        "upperBound": str(hi + 1),
+        "numPartitions": str(max(1, min(num_partitions, hi + 1 - lower))),
+    }
+
+
 def jdbc_scan_above(
     spark: SparkSession,
     url: str,
@@ -48,14 +67,7 @@ def jdbc_scan_above(
     reader = spark.read.format("jdbc").option("url", url).option("dbtable", table)
     for k, v in (properties or {}).items():
         reader = reader.option(k, v)
-    if lo is not None and hi is not None:
-        lower = lo if mark is None else max(lo, mark + 1)
-        if hi > lower:
-            reader = (
-                reader.option("partitionColumn", key)
-                .option("lowerBound", str(lower))
-                .option("upperBound", str(hi + 1))
-                .option("numPartitions", str(num_partitions))
-            )
+    for k, v in range_read_options(key, lo, hi, mark, num_partitions).items():
+        reader = reader.option(k, v)
     df = reader.load()
     return df if mark is None else df.filter(F.col(key) > F.lit(mark))
