@@ -35,16 +35,31 @@ def _range_bounds(df: DataFrame, key: str, ranges: int) -> list:
     if ranges <= 1:
         return []
     probs = [i / ranges for i in range(1, ranges)]
-    row = df.agg(F.percentile_approx(key, probs, 10_000).alias("q")).first()
+    accuracy = max(10_000, 10 * ranges)
+    row = df.agg(F.percentile_approx(key, probs, accuracy).alias("q")).first()
     qs = row["q"] if row is not None and row["q"] is not None else []
     return sorted({q for q in qs if q is not None})
 
 
 def _range_index(key: Column, bounds: list) -> Column:
-    """Index of the key range holding ``key``: the number of bounds strictly below it."""
-    if not bounds:
-        return F.lit(0)
-    return F.size(F.filter(F.array(*[F.lit(b) for b in bounds]), lambda b: b < key))
+    """Index of the key range holding ``key``: the number of bounds strictly below it.
+
+    A balanced decision tree over the sorted bounds, so each row makes about
+    ``log2(len(bounds))`` comparisons however many ranges there are.
+    """
+
+    def below(lo: int, hi: int) -> Column:
+        if lo == hi:
+            return F.lit(lo)
+        mid = (lo + hi) // 2
+        return F.when(key > F.lit(bounds[mid]), below(mid + 1, hi)).otherwise(below(lo, mid))
+
+    return below(0, len(bounds))
+
+
+def _per_range(values: list, index: Column, data_type: T.DataType) -> Column:
+    """``values[index]`` from a literal array (index 0 is the first value)."""
+    return F.element_at(F.array(*[F.lit(v).cast(data_type) for v in values]), index + 1)
 
 
 def assign_dense_ids(df: DataFrame, key: str, start_after: int, new_col: str = "new_id", ranges: int | None = None) -> DataFrame:
@@ -57,21 +72,18 @@ def assign_dense_ids(df: DataFrame, key: str, start_after: int, new_col: str = "
     if ranges is None:
         ranges = max(1, int(spark.conf.get("spark.sql.shuffle.partitions", "8")))
     bounds = _range_bounds(df.filter(F.col(key).isNotNull()), key, ranges)
-    null_range = F.lit(-1)
+    # Range 0 holds the null keys; ranges 1.. hold the keys in ascending order.
     ranged = df.withColumn(
-        "_range", F.when(F.col(key).isNull(), null_range).otherwise(_range_index(F.col(key), bounds))
+        "_range", F.when(F.col(key).isNull(), F.lit(0)).otherwise(_range_index(F.col(key), bounds) + 1)
     )
     counts = {r["_range"]: r["n"] for r in ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("n")).collect()}
-    offsets, running = {}, start_after
-    for idx in sorted(counts):
-        offsets[idx] = running
-        running += counts[idx]
-    offset_col = F.element_at(
-        F.create_map(*[x for k, v in offsets.items() for x in (F.lit(k), F.lit(v).cast(T.LongType()))]),
-        F.col("_range"),
-    ) if offsets else F.lit(start_after).cast(T.LongType())
+    offsets, running = [], start_after
+    for idx in range(len(bounds) + 2):
+        offsets.append(running)
+        running += counts.get(idx, 0)
     w = Window.partitionBy("_range").orderBy(F.col(key).asc_nulls_first())
-    numbered = ranged.withColumn(new_col, (offset_col + F.row_number().over(w)).cast(T.LongType()))
+    offset = _per_range(offsets, F.col("_range"), T.LongType())
+    numbered = ranged.withColumn(new_col, (offset + F.row_number().over(w)).cast(T.LongType()))
     return numbered.select(new_col, *df.columns)
 
 
@@ -91,21 +103,19 @@ def with_prior_max(df: DataFrame, key: str, value: str, out_col: str, ranges: in
     bounds = _range_bounds(keyed, key, ranges)
     ranged = keyed.withColumn("_range", _range_index(F.col(key), bounds))
     per_range = ranged.groupBy("_range").agg(F.max(value).alias("m"), F.max(value).cast("string").alias("text"))
-    maxima = sorted((r["_range"], r["m"], r["text"]) for r in per_range.collect())
-    pairs: list[Column] = []
+    maxima = {r["_range"]: (r["m"], r["text"]) for r in per_range.collect()}
+    earlier: list[str | None] = []
     best, best_text = None, None
-    for idx, m, text in maxima:
-        if best_text is not None:
-            pairs += [F.lit(idx), F.lit(best_text)]
+    for idx in range(len(bounds) + 1):
+        earlier.append(best_text)
+        m, text = maxima.get(idx, (None, None))
         if m is not None and (best is None or m > best):
             best, best_text = m, text
     within = F.max(value).over(
         Window.partitionBy("_range").orderBy(F.col(key)).rangeBetween(Window.unboundedPreceding, -1)
     )
-    if pairs:
-        earlier = F.element_at(F.create_map(*pairs), F.col("_range")).cast(data_type)
-        within = F.greatest(within, earlier)
-    return ranged.withColumn(out_col, within).drop("_range")
+    combined = F.greatest(within, _per_range(earlier, F.col("_range"), data_type))
+    return ranged.withColumn(out_col, combined).drop("_range")
 
 
 # ---------------------------------------------------------------------------

@@ -9,7 +9,7 @@ import pytest
 from salesmart.operators.keys import assign_dense_ids, with_prior_max
 
 
-@pytest.mark.parametrize("ranges", [1, 3, 16])
+@pytest.mark.parametrize("ranges", [1, 3, 16, 250])
 def test_prior_max_matches_brute_force(spark, ranges):
     rnd = random.Random(ranges)
     rows = [(rnd.randint(1, 60), rnd.choice([None, rnd.randint(0, 1000)])) for _ in range(300)]
@@ -25,7 +25,7 @@ def test_prior_max_matches_brute_force(spark, ranges):
     assert got == sorted(want, key=key)
 
 
-@pytest.mark.parametrize("ranges", [1, 4, 32])
+@pytest.mark.parametrize("ranges", [1, 4, 32, 400])
 def test_dense_ids_are_gap_free_in_key_order(spark, ranges):
     rnd = random.Random(ranges)
     keys = [rnd.randint(1, 500) for _ in range(400)]
