@@ -83,8 +83,14 @@ def usable_condition() -> Column:
 
 
 def valid_rate_payloads(payloads: DataFrame) -> DataFrame:
-    """Payload rows whose body is usable, with the body's date and its whole rates map."""
-    parsed = parse_payloads(payloads).filter(usable_condition())
+    """Payload rows whose body is usable and whose every rate is a number, with date and rates map.
+
+    Stricter than the usability test of the extraction, which counts a code present
+    with a null value as present.
+    """
+    parsed = parse_payloads(payloads).filter(
+        usable_condition() & F.forall(F.map_values("rates"), lambda v: v.isNotNull())
+    )
     return parsed.select("seq", "base", "fetched_at", "rate_date", "rates")
 
 

@@ -331,6 +331,7 @@ parsed AS (
 VALID_RATE_PAYLOADS_SQL = f"""
 WITH {PARSED_PAYLOADS_CTE}
 SELECT seq, base, fetched_at, rate_date, rates FROM valid
+WHERE len(list_filter(map_values(rates), lambda v: v IS NULL)) = 0
 """
 
 PAYLOAD_ARRIVAL_LAG_SQL = f"""

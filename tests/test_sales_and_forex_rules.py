@@ -137,20 +137,23 @@ def test_payload_checks_and_extraction(spark):
             (7, "EUR", t, 200, '{"base": "EUR", "rates": {"USD": 1.2, "GBP": 1}}'),
             (8, "EUR", t, 200, '{"base": "EUR", "date": "2020-01-01", "rates": null}'),
             (9, "EUR", t, 200, '[1, 2]'),
+            (10, "EUR", t, 200, '{"base": "EUR", "date": "2020-01-01", "rates": {"USD": null, "GBP": 0.8}}'),
         ],
         FX_PAYLOADS,
     )
     config = spark.createDataFrame([("EUR", " usd  GBP eur "), ("GBP", "EUR")], FX_PAIRS)
     assert sorted(tuple(r) for r in fx.pair_rows(config).collect()) == [("EUR", "GBP"), ("EUR", "USD"), ("GBP", "EUR")]
     records = {r["seq"]: r for r in fx.extract_records(payloads, config).collect()}
-    assert set(records) == {1}
+    assert set(records) == {1, 10}
     assert records[1]["rates"] == {"USD": 1.1, "GBP": 0.9}
+    assert records[10]["rates"] == {"USD": None, "GBP": 0.8}
+    assert sorted(r["seq"] for r in fx.valid_rate_payloads(payloads).collect()) == [1, 2, 6]
     missing = sorted((r["seq"], r["currency"]) for r in fx.missing_currencies(payloads, config).collect())
     assert missing == [(2, "GBP")]
     reasons = {r["seq"]: r["reason"] for r in fx.classify_payloads(payloads, config).collect()}
     assert reasons == {
         1: None, 2: "missing_currency", 3: "bad_json", 4: "no_rates", 5: "no_body",
-        6: "unconfigured_base", 7: "no_date", 8: "no_rates", 9: "bad_json",
+        6: "unconfigured_base", 7: "no_date", 8: "no_rates", 9: "bad_json", 10: None,
     }
 
 
