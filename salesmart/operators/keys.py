@@ -15,6 +15,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.errors import AnalysisException
@@ -139,16 +140,18 @@ def current_versions(rows: DataFrame, key: str, order: str = LANDING_ORDER) -> D
     return best.select(*[F.col(f"r.{c}").alias(c) for c in cols])
 
 
-def key_bucket(key: Column, buckets: int) -> Column:
-    """A stable hash bucket of the key, used to partition a keyed table."""
-    return F.pmod(F.xxhash64(key), F.lit(buckets)).cast(T.IntegerType())
+def key_bucket(*key: Column, buckets: int) -> Column:
+    """A stable hash bucket of the key columns, used to partition a keyed table."""
+    return F.pmod(F.xxhash64(*key), F.lit(buckets)).cast(T.IntegerType())
 
 
-def upsert_by_key(batch: DataFrame, table_path: str, key: str, staging_root: str, buckets: int = 64) -> None:
+def upsert_by_key(
+    batch: DataFrame, table_path: str, key: str | Sequence[str], staging_root: str, buckets: int = 64
+) -> None:
     """Merge ``batch`` (one row per key) into the keyed Parquet table at ``table_path``.
 
-    Stored rows whose key the batch holds are replaced; other stored rows stay. The
-    table is partitioned by ``bucket = hash(key) mod buckets``; only buckets the batch
+    ``key`` is one column or several. Stored rows whose key the batch holds are replaced;
+    other stored rows stay. The table is partitioned by ``bucket = hash(key) mod buckets``; only buckets the batch
     touches are read (the semi-join on the touched buckets prunes the others at run
     time) and rewritten (dynamic partition overwrite). The merged buckets are first
     staged under ``staging_root`` because a path cannot be overwritten while it is
@@ -156,7 +159,8 @@ def upsert_by_key(batch: DataFrame, table_path: str, key: str, staging_root: str
     bucket holds roughly one file's worth of rows.
     """
     spark = batch.sparkSession
-    incoming = batch.withColumn("bucket", key_bucket(F.col(key), buckets))
+    keys = [key] if isinstance(key, str) else list(key)
+    incoming = batch.withColumn("bucket", key_bucket(*[F.col(k) for k in keys], buckets=buckets))
     try:
         stored = spark.read.parquet(table_path)
     except AnalysisException:
@@ -164,7 +168,7 @@ def upsert_by_key(batch: DataFrame, table_path: str, key: str, staging_root: str
     if stored is not None:
         # At most ``buckets`` rows: safe to broadcast.
         touched = F.broadcast(incoming.select("bucket").distinct())
-        kept = stored.join(touched, "bucket", "left_semi").join(incoming.select(key), key, "left_anti")
+        kept = stored.join(touched, "bucket", "left_semi").join(incoming.select(*keys), keys, "left_anti")
         merged = kept.unionByName(incoming.select(*kept.columns))
     else:
         merged = incoming
