@@ -125,6 +125,33 @@ def text_bound_violations(table_name: str, df: DataFrame, columns: Sequence[str]
     ).select(F.lit(table_name).alias("table_name"), "row_id", "column_name", "length")
 
 
+def decimal_bound_violations(
+    table_name: str, df: DataFrame, columns: Sequence[str], precision: int = 10, scale: int = 2
+) -> DataFrame:
+    """Non-null values that do not fit ``DECIMAL(precision, scale)``: one row per (row id, column, value).
+
+    Meant for inputs that arrive as text (CSV, JSON); a column already typed to the
+    bound can never violate it.
+    """
+    bound = T.DecimalType(precision, scale)
+    bad = F.filter(
+        F.array(
+            *[
+                F.when(
+                    F.col(c).isNotNull() & F.col(c).cast("string").try_cast(bound).isNull(),
+                    F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")),
+                )
+                for c in columns
+            ]
+        ),
+        lambda x: x.isNotNull(),
+    )
+    exploded = df.select(F.col("id").alias("row_id"), F.explode(bad).alias("v"))
+    return exploded.select(
+        F.lit(table_name).alias("table_name"), "row_id", F.col("v.column_name").alias("column_name"), F.col("v.value").alias("value")
+    ).distinct()
+
+
 def duplicate_emails(shoppers: DataFrame) -> DataFrame:
     """Email keys (trimmed, lower-cased) held by two or more distinct shopper ids."""
     keyed = shoppers.select(email_key(F.col("email")).alias("email_key"), "id").filter(F.col("email_key").isNotNull())

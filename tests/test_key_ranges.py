@@ -34,3 +34,4 @@ def test_dense_ids_are_gap_free_in_key_order(spark, ranges):
     assert sorted(n for n, _ in got) == list(range(1001, 1001 + len(keys)))
     by_new = [k for _, k in sorted(got)]
     assert by_new == sorted(keys)
+
