@@ -171,7 +171,9 @@ def upsert_by_key(
         kept = stored.join(touched, "bucket", "left_semi").join(incoming.select(*keys), keys, "left_anti")
         merged = kept.unionByName(incoming.select(*kept.columns))
     else:
-        merged = incoming
+        # Nothing is stored yet, so nothing is read while writing: write the table directly.
+        incoming.repartition("bucket").write.mode("errorifexists").partitionBy("bucket").parquet(table_path)
+        return
     staging = f"{staging_root}/{uuid.uuid4().hex}"
     merged.repartition("bucket").write.partitionBy("bucket").parquet(staging)
     (
