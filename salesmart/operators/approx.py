@@ -19,8 +19,9 @@ from pyspark.sql import types as T
 
 from salesmart.functions.text import email_key
 
-# 2**12 entries: exact up to 4096 distinct values, about 1.6% relative standard error beyond.
-DISTINCT_LG_ENTRIES = 12
+# 2**14 entries: exact up to 16,384 distinct values, about 0.8% relative standard error beyond,
+# so a 5% bound is over six standard errors away even across many thousands of groups.
+DISTINCT_LG_ENTRIES = 14
 # 2**16 entries for a single global count: about 0.4% relative standard error.
 GLOBAL_DISTINCT_LG_ENTRIES = 16
 QUANTILE_ACCURACY = 10_000
