@@ -8,7 +8,6 @@ fresh temporary folder of its own.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -64,11 +63,17 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 
 
 def new_work_dir(spark: SparkSession, label: str) -> str:
-    """A fresh, unique folder under the shared checkpoint folder for one run of one job."""
-    root = ensure_checkpoint_dir(spark)
-    path = f"{root}/salesmart/{label}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
+    """A fresh, unique folder under the shared checkpoint folder for one run of one job.
+
+    The folder is created in, and when the application ends removed from, the file system
+    that its path names.
+    """
+    path = f"{ensure_checkpoint_dir(spark)}/salesmart/{label}-{uuid.uuid4().hex[:12]}"
+    jvm = spark.sparkContext._jvm
+    folder = jvm.org.apache.hadoop.fs.Path(path)
+    files = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    files.mkdirs(folder)
+    files.deleteOnExit(folder)
     return path
 
 
