@@ -166,6 +166,12 @@ def verdict(docs: DataFrame) -> DataFrame:
     return docs.withColumns({"base_failed": base_failed, "kept": ~base_failed & fits})
 
 
+def accepted_documents(docs: DataFrame, vocabulary: str) -> DataFrame:
+    """The rows of ``docs`` whose text passes all rules, with the columns of ``docs``."""
+    whole = docs.select(F.struct("*").alias("row"), "text")
+    return verdict(text_measures(whole, vocabulary)).where("kept").select("row.*")
+
+
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Measures and verdict of every document."""
     docs = read_corpus(spark, tables_dir).select("doc_id", "text")
