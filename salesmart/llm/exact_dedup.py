@@ -5,93 +5,23 @@ another hash or another task. A text that occurs twice always finds both its bit
 these. The second pass looks every row up: rows that miss a bit are certainly unique and go
 straight to the result, only the others are shuffled and compared by their full SHA-256.
 
-The filter has 8 to 16 bits a row up to ``MAX_BITS``, which bounds what the driver holds and
-broadcasts (128 MiB). Beyond that size more unique rows are shuffled with the repeated ones;
-the result is the same.
+A filter that has reached its largest size lets more unique rows be shuffled with the
+repeated ones; the result is the same.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from salesmart.llm.bloom import found_in
 from salesmart.llm.common import read_corpus, stored, text_of
 
-MAX_BITS = 1 << 30
-SEGMENT = 1 << 16
-
-
 def text_key(text: Column) -> Column:
     """SHA-256 of the text without ASCII white space, as lower-case hex."""
     return F.sha2(F.regexp_replace(text, r"[\x20\x09-\x0D]+", ""), 256)
 
 
-def _positions(hashes: np.ndarray, bits: int) -> np.ndarray:
-    """Two bit positions for each 64-bit hash; ``bits`` is a power of two."""
-    low = hashes & np.uint64(bits - 1)
-    high = (hashes * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(65 - bits.bit_length())
-    return np.stack([low, high]).astype(np.int64)
-
-
-def repeated_bits(hashes: DataFrame, bits: int) -> np.ndarray:
-    """The packed filter of bits set more than once, from a single column of 64-bit hashes."""
-
-    def by_segment(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found = [b.column(0).to_numpy(zero_copy_only=False).view(np.uint64) for b in batches]
-        distinct, times = np.unique(np.concatenate([*found, np.empty(0, np.uint64)]), return_counts=True)
-        once = np.sort(_positions(distinct, bits).ravel())
-        shared = once[1:][once[1:] == once[:-1]]
-        twice = np.unique(np.concatenate([_positions(distinct[times > 1], bits).ravel(), shared]))
-        once = np.unique(once)
-        segments = np.unique(once // SEGMENT)
-        parts = {
-            name: [
-                (values[a:b] % SEGMENT).astype(np.uint16).tobytes()
-                for a, b in zip(np.searchsorted(values, segments * SEGMENT), np.searchsorted(values, (segments + 1) * SEGMENT), strict=True)
-            ]
-            for name, values in (("once", once), ("twice", twice))
-        }
-        yield pa.RecordBatch.from_pydict({"segment": pa.array(segments, pa.int64()), **{k: pa.array(v, pa.binary()) for k, v in parts.items()}})
-
-    def merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: dict[int, np.ndarray] = {}
-        for batch in batches:
-            for row in batch.to_pylist():
-                bitmap = seen.setdefault(row["segment"], np.zeros((2, SEGMENT), bool))
-                at = np.frombuffer(row["once"], np.uint16)
-                bitmap[1, at[bitmap[0, at]]] = True
-                bitmap[0, at] = True
-                bitmap[1, np.frombuffer(row["twice"], np.uint16)] = True
-        for segment, bitmap in seen.items():
-            packed = np.packbits(bitmap[1], bitorder="little").tobytes()
-            yield pa.RecordBatch.from_pydict({"segment": pa.array([segment], pa.int64()), "bits": pa.array([packed], pa.binary())})
-
-    parts = hashes.mapInArrow(by_segment, "segment long, once binary, twice binary").repartition("segment")
-    table = np.zeros(bits // 8, np.uint8)
-    for row in parts.mapInArrow(merged, "segment long, bits binary").toLocalIterator():
-        start = row["segment"] * SEGMENT // 8
-        table[start : start + SEGMENT // 8] = np.frombuffer(row["bits"], np.uint8)
-    return table
-
-
-def may_repeat(keyed: DataFrame, rows: int, key: str):
-    """A function of the key column that is true for every key held by more than one row."""
-    bits = min(MAX_BITS, max(SEGMENT, 1 << (8 * rows).bit_length()))
-    table = keyed.sparkSession.sparkContext.broadcast(repeated_bits(keyed.select(F.xxhash64(key)), bits))
-
-    @F.pandas_udf("boolean")
-    def found(hashes: pd.Series) -> pd.Series:
-        at = _positions(hashes.to_numpy().view(np.uint64), bits)
-        return pd.Series(((table.value[at >> 3] >> (at & 7).astype(np.uint8)) & 1).all(axis=0))
-
-    return found(F.xxhash64(key))
-
-
 def exact_groups(docs: DataFrame) -> DataFrame:
     """One row per row of ``docs`` (``doc_id``, ``text``) with the group of equal texts it is in.
 
@@ -101,7 +31,7 @@ def exact_groups(docs: DataFrame) -> DataFrame:
     """
     text = text_of()
     slim = stored(docs.select("doc_id", text_key(text).alias("text_sha256"), F.length(text).alias("n")), "text-keys")
-    marked = slim.withColumn("again", may_repeat(slim, slim.count(), "text_sha256"))
+    marked = slim.withColumn("again", found_in(slim.select("text_sha256"), slim.count(), least=2)(F.col("text_sha256")))
     unique = marked.where(~F.col("again")).select(
         "doc_id", F.col("doc_id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"), F.lit(True).alias("kept"), "text_sha256"
     )
@@ -126,7 +56,7 @@ def without_exact_copies(docs: DataFrame) -> DataFrame:
     text = text_of("row.text")
     keyed = docs.select(F.struct("*").alias("row")).withColumn("key", text_key(text))
     hashes = stored(keyed.select("key"), "text-keys")
-    marked = keyed.withColumn("again", may_repeat(hashes, hashes.count(), "key"))
+    marked = keyed.withColumn("again", found_in(hashes, hashes.count(), least=2)(F.col("key")))
     order = F.struct(-F.length(text), F.col("row.doc_id").isNull(), F.col("row.doc_id"))
     repeated = marked.where("again").groupBy("key").agg(F.min_by("row", order).alias("row"))
     return marked.where(~F.col("again")).select("row.*").unionByName(repeated.select("row.*"))

@@ -9,7 +9,7 @@ if enough of its tokens are in the union of the others.
   of five of them are expected in the other's sketch; fewer than ``SHARED`` of all have a
   chance below 1e-7, and none at all for short texts. So two similar documents share one of
   the rarest hashes of their sketches, and texts that only share a common passage don't meet.
-* Documents connected by such hashes are a group. Whole sets are read for groups only. One
+* Documents connected by such hashes are a group. Only their texts are shuffled. One
   member after the other is compared with those it isn't connected with yet.
 """
 
@@ -24,6 +24,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from salesmart.llm.bloom import found_in
 from salesmart.llm.common import read_corpus, stored
 from salesmart.llm.components import components
 from salesmart.llm.words import slices, words_of
@@ -146,7 +147,8 @@ def opened_groups(docs: DataFrame, groups: DataFrame) -> DataFrame:
         if ids:
             yield results(ids, sets)
 
-    members = docs.select(F.col("doc_id").alias("node"), "text").join(groups.select("node", F.col("component").alias("group")), "node")
+    in_group = found_in(groups.select("node"), groups.count())
+    members = docs.where(in_group(F.col("doc_id"))).select(F.col("doc_id").alias("node"), "text").join(groups.select("node", F.col("component").alias("group")), "node")
     sets = members.mapInArrow(whole_sets, "group long, node long, shingles binary")
     return sets.repartition("group").sortWithinPartitions("group", "node").mapInArrow(compare, "node long, component long")
 
@@ -160,7 +162,8 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     slim = stored(sketches(docs), "sketches")
     classes = slim.where("n_shingles > 0").groupBy("set_key").agg(F.min("doc_id").alias("rep"), F.first("sketch").alias("sketch"))
     classes = stored(classes.where("rep is not null"), "classes")
-    linked = stored(opened_groups(docs, candidate_groups(classes)), "similar")
+    groups = stored(candidate_groups(classes), "groups")
+    linked = stored(opened_groups(docs, groups), "similar")
     roots = classes.join(linked, F.col("rep") == F.col("node"), "left").select("set_key", F.coalesce("component", "rep").alias("root"))
     component = F.when(F.col("n_shingles") > 0, F.coalesce("root", "doc_id")).otherwise(F.col("doc_id"))
     return slim.join(roots, "set_key", "left").select("doc_id", "n_shingles", component.alias("component_id"))
@@ -168,8 +171,11 @@ def similar_documents(docs: DataFrame) -> DataFrame:
 
 def without_near_copies(docs: DataFrame) -> DataFrame:
     """``docs`` with the document of the smallest ``doc_id`` of each group of similar ones."""
-    dropped = similar_documents(docs).where("component_id != doc_id").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    dropped = stored(similar_documents(docs).where("component_id != doc_id").select("doc_id").distinct(), "near-copies")
+    marked = docs.select(F.struct("*").alias("row"), "doc_id")
+    marked = marked.withColumn("suspect", found_in(dropped, dropped.count())(F.col("doc_id")))
+    cleared = marked.where("suspect").join(dropped, "doc_id", "left_anti")
+    return marked.where("not suspect").select("row.*").unionByName(cleared.select("row.*"))
 
 
 def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
