@@ -8,10 +8,12 @@ only decide which rows need an exact look, never the result.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -67,18 +69,34 @@ def filter_bits(hashes: DataFrame, bits: int, least: int) -> np.ndarray:
     return table
 
 
+class BloomFilter(NamedTuple):
+    bits: int
+    table: Broadcast
+
+    def holds(self, hashes: np.ndarray) -> np.ndarray:
+        """Which of the unsigned 64-bit hashes may be members."""
+        at = _positions(hashes, self.bits)
+        return ((self.table.value[at >> 3] >> (at & 7).astype(np.uint8)) & 1).all(axis=0)
+
+
+def bloom_filter(hashes: DataFrame, rows: int, least: int = 1) -> BloomFilter:
+    """A filter of the values that at least ``least`` (1 or 2) of about ``rows`` rows hold.
+
+    ``hashes`` has one column of evenly spread 64-bit numbers.
+    """
+    bits = min(MAX_BITS, max(SEGMENT, 1 << (8 * rows).bit_length()))
+    return BloomFilter(bits, hashes.sparkSession.sparkContext.broadcast(filter_bits(hashes, bits, least)))
+
+
 def found_in(keys: DataFrame, rows: int, least: int = 1) -> Callable[[Column], Column]:
     """A test that is true for every key that at least ``least`` (1 or 2) rows of ``keys`` hold.
 
-    ``keys`` has one column and about ``rows`` rows. The test is false for almost all other keys.
+    ``keys`` has one column of any type. The test is false for almost all other keys.
     """
-    bits = min(MAX_BITS, max(SEGMENT, 1 << (8 * rows).bit_length()))
-    hashes = keys.select(F.xxhash64(keys.columns[0]))
-    table = keys.sparkSession.sparkContext.broadcast(filter_bits(hashes, bits, least))
+    members = bloom_filter(keys.select(F.xxhash64(keys.columns[0])), rows, least)
 
     @F.pandas_udf("boolean")
     def found(hashes: pd.Series) -> pd.Series:
-        at = _positions(hashes.to_numpy().view(np.uint64), bits)
-        return pd.Series(((table.value[at >> 3] >> (at & 7).astype(np.uint8)) & 1).all(axis=0))
+        return pd.Series(members.holds(hashes.to_numpy().view(np.uint64)))
 
     return lambda key: found(F.xxhash64(key))
