@@ -82,8 +82,8 @@ def parse_payload(body: Column) -> Column:
 
 
 def is_json_object(body: Column) -> Column:
-    """True when the text parses as a JSON object (not an array, scalar or cut-off text)."""
-    return F.json_object_keys(body).isNotNull()
+    """True when the text parses as a JSON object (not an array, scalar, cut-off text or text after the object)."""
+    return F.json_object_keys(body).isNotNull() & body.rlike(r"\}\s*$")
 
 
 def payload_columns(body: Column) -> dict[str, Column]:

@@ -1,10 +1,9 @@
 """Join helpers.
 
 Broadcasting is only safe for a side whose size is bounded. ``broadcast_if_bounded``
-proves the bound at run time with a capped count and otherwise leaves the join to
+proves the bound at run time with a count and otherwise leaves the join to
 Spark's sort-merge join, which AQE may still turn into a broadcast once real sizes are
-known. The capped count reads at most ``max_rows + 1`` rows per input partition, so it
-is meant for sides that are small by design (the vehicle catalogue, stock rows, the pair
+known. It is meant for sides that are small by design (the vehicle catalogue, stock rows, the pair
 configuration, calendars); sides that grow with the data are left to AQE instead.
 """
 
@@ -19,8 +18,8 @@ DEFAULT_BROADCAST_ROWS = 1_000_000
 
 
 def row_count_at_most(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows; reads at most ``max_rows + 1`` rows per partition."""
-    return df.limit(max_rows + 1).count() <= max_rows
+    """True when ``df`` has at most ``max_rows`` rows."""
+    return df.count() <= max_rows
 
 
 def broadcast_if_bounded(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:

@@ -124,9 +124,11 @@ def with_prior_max(df: DataFrame, key: str, value: str, out_col: str, ranges: in
 
 
 def with_landing_order(scan: DataFrame) -> DataFrame:
-    """Add a sortable landing position from the file metadata of a Parquet or file scan."""
+    """Add a sortable landing position: dated folder and part file by path, then row position.
+
+    Modification times are left out, since the tasks of one write finish in any order.
+    """
     order = F.struct(
-        F.col("_metadata.file_modification_time").alias("mtime"),
         F.col("_metadata.file_path").alias("path"),
         F.col("_metadata.row_index").alias("row"),
     )
@@ -183,6 +185,8 @@ def upsert_by_key(
         .partitionBy("bucket")
         .parquet(table_path)
     )
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(staging)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
 
 
 # ---------------------------------------------------------------------------
@@ -192,6 +196,7 @@ def upsert_by_key(
 def canonical_by_email(shoppers: DataFrame) -> DataFrame:
     """Per shopper: the smallest id among shoppers sharing its email key (own id when the key is null)."""
     keyed = shoppers.select("id", email_key(F.col("email")).alias("email_key"))
-    smallest = keyed.filter(F.col("email_key").isNotNull()).groupBy("email_key").agg(F.min("id").alias("canonical_id"))
-    joined = keyed.join(smallest, "email_key", "left")
-    return joined.select("id", F.coalesce(F.col("canonical_id"), F.col("id")).alias("canonical_id"), "email_key")
+    known = keyed.filter(F.col("email_key").isNotNull())
+    smallest = known.groupBy("email_key").agg(F.min("id").alias("canonical_id"))
+    alone = keyed.filter(F.col("email_key").isNull()).withColumn("canonical_id", F.col("id"))
+    return known.join(smallest, "email_key").select("id", "canonical_id", "email_key").unionByName(alone)

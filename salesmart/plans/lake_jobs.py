@@ -126,18 +126,19 @@ def create_report_table(spark: SparkSession, database: str, table: str, location
     return name
 
 
-def store_report(spark: SparkSession, report: DataFrame, table_name: str) -> int:
-    """Replace the report partitions present in ``report``; other dates stay. Returns the rows written."""
+def store_report(spark: SparkSession, report: DataFrame, table_name: str, run_dates: Sequence[str | dt.date]) -> int:
+    """Replace the report partitions of ``run_dates``, also those without rows; other dates stay.
+
+    The report is computed once, into the run's work folder. Returns the rows written.
+    """
     location = spark.sql(f"DESCRIBE TABLE EXTENDED {table_name}").filter(F.col("col_name") == "Location").first()[1]
     counter = Observation("report_rows")
     typed = report.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in REPORT.fields])
     observed = typed.observe(counter, F.count(F.lit(1)).alias("rows"))
-    (
-        observed.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*PARTITION_COLUMNS)
-        .parquet(location)
-    )
+    staged = f"{new_work_dir(spark, 'report')}/rows"
+    observed.write.parquet(staged)
+    for run_date in run_dates:
+        lake.replace_partition(spark.read.schema(typed.schema).parquet(staged), location, run_date)
     spark.sql(f"ALTER TABLE {table_name} RECOVER PARTITIONS")
     spark.sql(f"REFRESH TABLE {table_name}")
     rows = counter.get.get("rows", 0)
@@ -181,7 +182,7 @@ def run_sales_job(
     report = sales.daily_gross_revenue(
         snap["car_orders"], snap["order_lines"], snap["vehicles"], snap["stock_levels"], run_date
     )
-    store_report(spark, report, name)
+    store_report(spark, report, name, [run_date])
     stored = spark.table(name).filter(lake.partition_filter(run_date))
     log.info("report preview: %s", [r.asDict() for r in sales.preview(stored).collect()])
     return stored
@@ -194,7 +195,7 @@ def backfill_sales_reports(
     report = sales.cumulative_reports(
         sources["car_orders"], sources["order_lines"], sources["vehicles"], sources["stock_levels"], run_dates
     )
-    store_report(spark, report, report_table)
+    store_report(spark, report, report_table, run_dates)
     wanted = [date_parts(d) for d in run_dates]
     cond = None
     for y, m, d in wanted:

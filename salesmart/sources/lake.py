@@ -1,8 +1,8 @@
 """The date-partitioned Parquet lake: ``<root>/<table>/year=YYYY/month=MM/day=DD``.
 
 * ``land_snapshot`` writes a whole table as the snapshot of a run date and replaces
-  only that date's partition (dynamic partition overwrite), so a rerun never doubles
-  rows and other dates stay untouched.
+  only that date's folder, so a rerun never doubles rows, a rerun without rows leaves an
+  empty snapshot, and other dates stay untouched.
 * ``append_partition`` appends to a run date's partition (incremental loads).
 * ``read_lake`` reads every partition; partition values stay zero-padded text.
 * ``read_snapshot_as_of`` reads exactly one snapshot, the latest on or before a date,
@@ -18,7 +18,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -37,18 +37,22 @@ def lake_schema(schema: T.StructType) -> T.StructType:
 
 def land_snapshot(df: DataFrame, root: str, table: str, run_date: str | dt.date) -> str:
     """Write ``df`` as the run date's snapshot of ``table``; replaces only that partition."""
-    parse_run_date(run_date)
     path = table_location(root, table)
-    (
-        stamp_partition(df, run_date)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*PARTITION_COLUMNS)
-        .parquet(path)
-    )
+    replace_partition(stamp_partition(df, run_date), path, run_date)
     return path
 
 
+def partition_path(path: str, run_date: str | dt.date) -> str:
+    """The folder of one dated partition."""
+    return "/".join([path, *(f"{c}={v}" for c, v in zip(PARTITION_COLUMNS, date_parts(run_date), strict=True))])
+
+
+def replace_partition(df: DataFrame, path: str, run_date: str | dt.date) -> None:
+    """Make the run date's rows of ``df`` the whole content of that partition, even if there are none."""
+    own = df.filter(partition_filter(run_date)).drop(*PARTITION_COLUMNS)
+    own.write.mode("overwrite").parquet(partition_path(path, run_date))
+
+
 def append_partition(df: DataFrame, root: str, table: str, run_date: str | dt.date) -> str:
     """Append ``df`` to the run date's partition of ``table`` (never replacing it)."""
     parse_run_date(run_date)
@@ -75,28 +79,17 @@ def read_lake(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame
     return spark.read.schema(lake_schema(schema)).parquet(path)
 
 
-def _partition_day() -> Column:
-    """The ``YYYY-MM-DD`` text of a row's partition, built from the partition columns only."""
-    return F.concat_ws("-", F.col("year"), F.col("month"), F.col("day"))
-
-
 def latest_snapshot_date(spark: SparkSession, path: str, as_of: str | dt.date) -> dt.date | None:
-    """The latest snapshot date on or before ``as_of``, or None.
-
-    Only partition columns are read and the date condition prunes later partitions
-    while listing, so one small value comes back whatever the size of the lake.
-    """
+    """The latest snapshot date on or before ``as_of``, or None; only folder names are read."""
     cutoff = parse_run_date(as_of)
-    if not lake_exists(spark, path):
-        return None
-    text = (
-        spark.read.schema(lake_schema(T.StructType([])))
-        .parquet(path)
-        .filter(_partition_day() <= F.lit(cutoff.isoformat()))
-        .agg(F.max(_partition_day()).alias("d"))
-        .first()["d"]
-    )
-    return dt.date.fromisoformat(text) if text else None
+    pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path("/".join([path, *(f"{c}=*" for c in PARTITION_COLUMNS)]))
+    found = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern) or []
+    days = []
+    for status in found:
+        values = [part.partition("=")[2] for part in status.getPath().toString().split("/")[-len(PARTITION_COLUMNS) :]]
+        if all(v.isdigit() for v in values):
+            days.append(dt.date(*map(int, values)))
+    return max((day for day in days if day <= cutoff), default=None)
 
 
 def partition_filter(run_date: str | dt.date):

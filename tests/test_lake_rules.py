@@ -8,10 +8,12 @@ import tempfile
 
 import pytest
 
-from salesmart.plans import lake_jobs
+from salesmart.operators import keys
+from salesmart.plans import lake_jobs, sales_reports
 from salesmart.schemas import CAR_ORDERS, SHOPPER_ADDRESSES, VEHICLES
 from salesmart.sources import lake
 from salesmart.sources.files import csv_export, csv_load_typed
+from salesmart.sources.tables import read_table
 
 
 def _vehicles(spark, rows):
@@ -132,3 +134,32 @@ def test_schema_file_scan_applies_the_stored_schema(spark):
 
     df = schema_file_scan(spark, f"{folder}/orders", f"{folder}/orders.json")
     assert df.schema == CAR_ORDERS and sorted(r["id"] for r in df.collect()) == [5, 6]
+
+
+def test_a_rerun_without_rows_empties_only_its_own_partition(spark):
+    root = tempfile.mkdtemp(prefix="lake-", dir="/tmp")
+    orders = spark.createDataFrame([(1, 1, None, "cash", None)], CAR_ORDERS)
+    for day in ("2023-01-01", "2023-01-02"):
+        lake.land_snapshot(orders, root, "car_orders", day)
+    path = lake.land_snapshot(orders.limit(0), root, "car_orders", "2023-01-02")
+    assert lake.read_snapshot_as_of(spark, path, CAR_ORDERS, "2023-01-01").count() == 1
+    assert lake.latest_snapshot_date(spark, path, "2023-02-01").isoformat() == "2023-01-02"
+    assert lake.read_snapshot_as_of(spark, path, CAR_ORDERS, "2023-02-01").count() == 0
+
+
+def test_a_report_shows_replaced_sources_at_once(spark, small_dir):
+    folder = tempfile.mkdtemp(prefix="tables-", dir="/tmp")
+    for name in ("car_orders", "order_lines", "vehicles", "stock_levels"):
+        read_table(spark, small_dir, name).write.parquet(f"{folder}/{name}.parquet")
+    before = sales_reports.daily_gross_revenue(spark, folder).count()
+    read_table(spark, small_dir, "order_lines").limit(0).write.mode("overwrite").parquet(f"{folder}/order_lines.parquet")
+    assert before > 0 and sales_reports.daily_gross_revenue(spark, folder).count() == 0
+
+
+def test_the_correction_in_the_later_part_file_wins_whatever_the_file_times(spark):
+    folder = tempfile.mkdtemp(prefix="parts-", dir="/tmp")
+    for part, total in ((1, "2.00"), (0, "1.00")):  # the original is written last
+        row = spark.createDataFrame([(7, 1, decimal.Decimal(total), "cash", None)], CAR_ORDERS)
+        row.coalesce(1).write.parquet(f"{folder}/part={part}")
+    scan = keys.with_landing_order(spark.read.parquet(folder).drop("part"))
+    assert [r["total"] for r in keys.current_versions(scan, "id").collect()] == [decimal.Decimal("2.00")]

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from salesmart.operators import sales
 from salesmart.plans import analytics_reports as ar
 from salesmart.plans import forex_jobs as fj
 from salesmart.plans import quality_checks as qc
@@ -53,7 +54,7 @@ def test_plan_has_no_cartesian_product_or_python(spark, small_dir, capsys, name)
 
 
 def test_run_date_filter_and_pruning_reach_the_order_scan(spark, small_dir, capsys):
-    plan = _plan(sr.daily_gross_revenue(spark, small_dir), capsys)
+    plan = _plan(sales.daily_gross_revenue(*sr._sales_tables(spark, small_dir), sr.RUN_DATE), capsys)
     assert "LessThan(created_at,2023-07-01T00:00)" in plan
     assert "ReadSchema: struct<id:bigint,total:decimal(10,2),created_at:timestamp_ntz>" in plan
     assert "description" not in plan
