@@ -26,7 +26,10 @@ class Model(NamedTuple):
 
 def bins_of(values: np.ndarray, cuts: list[np.ndarray]) -> np.ndarray:
     """The bin of every value; ``values`` has a column for each feature."""
-    return np.stack([np.searchsorted(c, v, "right") for c, v in zip(cuts, values.T, strict=True)], axis=1)
+    found = np.zeros(values.shape, np.int64)
+    for at, c in enumerate(cuts):
+        found[:, at] = np.searchsorted(c, values[:, at], "right")
+    return found
 
 
 def coarse(bins: np.ndarray) -> np.ndarray:

@@ -4,7 +4,7 @@ Article text has many characters and few tags and links. Each element gets the d
 its text, adjusted for links; the element whose children's densities add up to most holds the
 article (Sun, Song and Liao, "DOM based content extraction via text density", 2011). Elements
 beside it belong to the article too if they are as dense as the thinnest element between it
-and the body.
+and the body, or headings.
 
 Page furniture that markup names as such, a menu, a cookie notice or reader comments, is left
 out before densities are measured.
@@ -149,7 +149,8 @@ def content_roots(page: Page) -> set[int]:
     if len(path) < 2 or page.tags[best] == "body":
         return {best}
     threshold = min(density[i] for i in path)
-    return {best} | {i for i, parent in enumerate(page.parents) if parent == path[1] and density[i] >= threshold}
+    beside = [i for i, parent in enumerate(page.parents) if parent == path[1]]
+    return {best} | {i for i in beside if density[i] >= threshold or re.fullmatch("h[1-6]", page.tags[i])}
 
 
 def main_text(html: str | None) -> str:
