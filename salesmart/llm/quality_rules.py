@@ -8,7 +8,6 @@ back to single bytes or use few different tokens. Each script has a band of acce
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
@@ -18,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.llm.common import read_corpus
-from salesmart.llm.tokens import Known, tokenizer_path
+from salesmart.llm.tokens import Known, loaded, tokenizer_path
 from salesmart.llm.words import Words, gathered, slices, words_of
 
 MIN_WORDS = 50
@@ -54,7 +53,6 @@ MEASURES = {
 }
 
 
-@lru_cache(maxsize=2)
 def word_pieces(path: str) -> tuple[Known, np.ndarray]:
     """Words to their ids in a sentencepiece vocabulary, and which ids are single bytes."""
     import sentencepiece
@@ -114,7 +112,7 @@ def measured(texts: pa.Array, vocabulary: str) -> list[np.ndarray]:
         lines = [line for line in text.split(b"\n") if line.strip()]
         dup_lines.append(len(lines) - len(set(lines)))
 
-    known, is_byte = word_pieces(vocabulary)
+    known, is_byte = loaded(word_pieces, vocabulary)
     pieces = list(map(known.__getitem__, words.distinct.to_pylist()))
     sizes = np.fromiter(map(len, pieces), np.int64, len(pieces)) // 2
     lengths = sizes[codes]

@@ -20,7 +20,7 @@ import pyarrow as pa
 from salesmart.llm.words import gathered, words_of
 
 #: Words, and parts of words, that a worker process remembers, about 200 bytes each.
-CACHED = 300_000
+CACHED = 150_000
 #: Splits a lower-case Latin-1 word as the tokenizer's own pattern does.
 LATIN_PIECES = re.compile("[a-zªµºß-öø-ÿ]+|'s|'t|'re|'ve|'m|'ll|'d|[0-9²³¹¼-¾]|[^a-zªµºß-öø-ÿ0-9²³¹¼-¾]+")
 #: Characters beyond Latin-1, white space other than ASCII's and special tokens.
@@ -52,7 +52,12 @@ class Known(dict):
         return value
 
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=1)
+def loaded(load: Callable, path: str):
+    """``load(path)``, kept until a worker process turns to another vocabulary."""
+    return load(path)
+
+
 def word_ids(path: str) -> Known:
     """Maps a UTF-8 word to its ids as little-endian unsigned 32-bit numbers."""
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
@@ -85,7 +90,7 @@ def word_ids(path: str) -> Known:
 def encode_texts(texts: pa.Array, path: str) -> tuple[np.ndarray, np.ndarray]:
     """The ids of all texts in a row, and where each text's ids begin and end."""
     words = words_of(texts)
-    known = list(map(word_ids(path).__getitem__, words.distinct.to_pylist()))
+    known = list(map(loaded(word_ids, path).__getitem__, words.distinct.to_pylist()))
     sizes = np.fromiter(map(len, known), np.int64, len(known)) // 4
     lengths = sizes[words.codes]
     ids = np.frombuffer(b"".join(known), "<u4")[gathered((np.cumsum(sizes) - sizes)[words.codes], lengths)]

@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 import xxhash
 
 #: Texts are taken together up to so many bytes, or one by one if longer; this bounds memory.
-SLICE_BYTES = 8_000_000
+SLICE_BYTES = 4_000_000
 
 
 class Words(NamedTuple):
@@ -36,6 +36,7 @@ def slices(batch: pa.RecordBatch, column: str = "text") -> Iterator[pa.RecordBat
         before = upto[start - 1] if start else 0
         end = max(start + 1, int(np.searchsorted(upto, before + SLICE_BYTES, "right")))
         yield batch.slice(start, end - start)
+        pa.default_memory_pool().release_unused()
         start = end
 
 
