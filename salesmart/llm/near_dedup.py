@@ -10,7 +10,8 @@ if enough of its tokens are in the union of the others.
   chance below 1e-7, and none at all for short texts. So two similar documents share one of
   the rarest hashes of their sketches, and texts that only share a common passage don't meet.
 * Documents connected by such hashes are a group. Only their texts are shuffled. One
-  member after the other is compared with those it isn't connected with yet.
+  member after the other is compared with those it isn't connected with yet. Large groups
+  are compared in parts, so no task holds one whole.
 """
 
 from __future__ import annotations
@@ -33,6 +34,8 @@ SHINGLE_WORDS = 5
 MIN_PERCENT = 80
 SKETCH = 32
 SHARED = 0.375
+#: Large groups are compared in parts of about so many shingles (8 bytes each).
+PART_SHINGLES = 1_000_000
 
 
 def shingle_sets(texts: pa.Array, width: int = SHINGLE_WORDS) -> Iterator[np.ndarray]:
@@ -121,36 +124,75 @@ def similar_members(ids: list[int], sets: list[np.ndarray], percent: int = MIN_P
     return found
 
 
-def opened_groups(docs: DataFrame, groups: DataFrame) -> DataFrame:
-    """Compare whole sets within each group: ``node`` and its ``component``, where it has one."""
+def rooms(members: DataFrame) -> DataFrame:
+    """``node`` and ``rooms``, such that each guest shares one with every member of its group.
+
+    ``members`` has ``node``, ``group``, ``size`` and ``guest``. A room holds about twice
+    ``PART_SHINGLES`` at most, however large the group is. Groups without guests get none.
+    """
+    size, guest = F.col("size"), F.col("guest")
+    totals = members.groupBy("group").agg(
+        F.ceil(F.sum(size) / PART_SHINGLES).alias("parts"),
+        F.ceil(F.sum(F.when(guest, size)) / PART_SHINGLES).alias("guest_parts"),
+    )
+    parts, guest_parts, place = F.col("parts"), F.col("guest_parts"), F.xxhash64("node")
+    zero = F.lit(0).cast("long")
+    own = F.transform(F.sequence(zero, guest_parts - 1), lambda other: F.pmod(place, parts) * guest_parts + other)
+    visited = F.transform(F.sequence(zero, parts - 1), lambda part: part * guest_parts + F.pmod(place, guest_parts))
+    numbers = F.when(guest, F.array_union(own, visited)).otherwise(own)
+    placed = members.join(totals.where("guest_parts > 0"), "group")
+    return placed.select("node", F.transform(numbers, lambda n: F.xxhash64("group", n)).alias("rooms"))
+
+
+def similar_pairs(docs: DataFrame, placed: DataFrame) -> DataFrame:
+    """Compare whole sets within each room: ``a`` and the smallest ``b`` that it is connected with there."""
 
     def whole_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch):
                 sets = pa.array([s.tobytes() for s in shingle_sets(part.column("text"))], pa.binary())
-                yield pa.RecordBatch.from_arrays([part.column("group"), part.column("node"), sets], ["group", "node", "shingles"])
+                yield pa.RecordBatch.from_arrays([part.column("rooms"), part.column("node"), sets], ["rooms", "node", "shingles"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def results(ids: list[int], sets: list[np.ndarray]) -> pa.RecordBatch:
             found = {k: v for k, v in similar_members(ids, sets).items() if k != v} if len(ids) > 1 else {}
-            return pa.RecordBatch.from_arrays([pa.array(found.keys(), pa.int64()), pa.array(found.values(), pa.int64())], ["node", "component"])
+            return pa.RecordBatch.from_arrays([pa.array(found.keys(), pa.int64()), pa.array(found.values(), pa.int64())], ["a", "b"])
 
-        group, ids, sets = None, [], []
+        room, ids, sets = None, [], []
         for batch in batches:
             for row in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                if row[0] != group:
+                if row[0] != room:
                     if ids:
                         yield results(ids, sets)
-                    group, ids, sets = row[0], [], []
+                    room, ids, sets = row[0], [], []
                 ids.append(row[1])
                 sets.append(np.frombuffer(row[2], np.uint64))
         if ids:
             yield results(ids, sets)
 
-    in_group = found_in(groups.select("node"), groups.count())
-    members = docs.where(in_group(F.col("doc_id"))).select(F.col("doc_id").alias("node"), "text").join(groups.select("node", F.col("component").alias("group")), "node")
-    sets = members.mapInArrow(whole_sets, "group long, node long, shingles binary")
-    return sets.repartition("group").sortWithinPartitions("group", "node").mapInArrow(compare, "node long, component long")
+    placed = stored(placed, "rooms")
+    has_room = found_in(placed.select("node"), placed.count())
+    texts = docs.where(has_room(F.col("doc_id"))).select(F.col("doc_id").alias("node"), "text").join(placed, "node")
+    sets = texts.select("rooms", "node", "text").mapInArrow(whole_sets, "rooms array<long>, node long, shingles binary")
+    sets = sets.select(F.explode("rooms").alias("room"), "node", "shingles")
+    return stored(sets.repartition("room").sortWithinPartitions("room", "node").mapInArrow(compare, "a long, b long"), "similar")
+
+
+def opened_groups(docs: DataFrame, members: DataFrame) -> DataFrame:
+    """``node`` and ``component`` of all ``members`` (``node``, ``group``, ``size``) that are similar to another.
+
+    A group is named after its first member. It is compared in parts, each together with that
+    first member, which connects most copies of one text. In groups of several parts, those
+    not connected with the first member then meet all others.
+    """
+    links = similar_pairs(docs, rooms(members.withColumn("guest", F.col("node") == F.col("group"))))
+    found = components(links)
+    large = members.groupBy("group").agg(F.sum("size").alias("total")).where(F.col("total") > PART_SHINGLES)
+    apart = members.join(large, "group", "left_semi").join(found, "node", "left")
+    apart = stored(apart.select("node", "group", "size", (F.coalesce("component", "node") != F.col("group")).alias("guest")), "apart")
+    if apart.where("guest").isEmpty():
+        return found
+    return components(links.unionByName(similar_pairs(docs, rooms(apart))))
 
 
 def similar_documents(docs: DataFrame) -> DataFrame:
@@ -160,10 +202,12 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     itself included. Null texts and texts without words are linked with nothing.
     """
     slim = stored(sketches(docs), "sketches")
-    classes = slim.where("n_shingles > 0").groupBy("set_key").agg(F.min("doc_id").alias("rep"), F.first("sketch").alias("sketch"))
+    classes = slim.where("n_shingles > 0").groupBy("set_key").agg(
+        F.min("doc_id").alias("rep"), F.first("n_shingles").alias("size"), F.first("sketch").alias("sketch")
+    )
     classes = stored(classes.where("rep is not null"), "classes")
-    groups = stored(candidate_groups(classes), "groups")
-    linked = stored(opened_groups(docs, groups), "similar")
+    members = candidate_groups(classes).join(classes.select(F.col("rep").alias("node"), "size"), "node")
+    linked = opened_groups(docs, stored(members.select("node", F.col("component").alias("group"), "size"), "members"))
     roots = classes.join(linked, F.col("rep") == F.col("node"), "left").select("set_key", F.coalesce("component", "rep").alias("root"))
     component = F.when(F.col("n_shingles") > 0, F.coalesce("root", "doc_id")).otherwise(F.col("doc_id"))
     return slim.join(roots, "set_key", "left").select("doc_id", "n_shingles", component.alias("component_id"))

@@ -52,6 +52,15 @@ def test_similar_documents(docs, rows):
     assert sorted(r["doc_id"] for r in left.collect()) == sorted(set(root.values()))
 
 
+def test_large_groups_are_compared_in_parts(spark, monkeypatch):
+    """Chains of similar texts, whose ends differ, in groups far beyond the size of a part."""
+    monkeypatch.setattr(near_dedup, "PART_SHINGLES", 150)
+    chains = [[f"w{chain}x{i}" for i in range(400)] for chain in range(3)]
+    texts = [" ".join(own[step * 6 : step * 6 + 100]) for step in range(40) for own in chains]
+    found = near_dedup.similar_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert {r["doc_id"]: r["component_id"] for r in found.collect()} == {i: i % 3 for i in range(len(texts))}
+
+
 def test_repeated_passages(docs, rows):
     seen, expected = set(), {}
     for i, text, *_ in rows:
