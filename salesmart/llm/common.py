@@ -10,6 +10,9 @@ from salesmart.session import new_work_dir
 #: A word: a run of characters other than ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
 
+#: Bytes of a batch of rows for Python; a longer text is a batch of its own.
+BATCH_BYTES = 4_000_000
+
 
 def read_corpus(spark: SparkSession, tables_dir: str, name: str = "documents") -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
@@ -26,6 +29,15 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def in_small_batches(docs: DataFrame) -> DataFrame:
+    """``docs``, whose session from now on hands rows to Python a few megabytes at a time.
+
+    Spark's own bound is in the tens of megabytes, of which an executor holds several copies.
+    """
+    docs.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
+    return docs
+
+
 def text_of(column: str | Column = "text") -> Column:
     """The text, with null as the empty text."""
     return F.coalesce(F.col(column) if isinstance(column, str) else column, F.lit(""))

@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.llm.common import read_corpus, stored
+from salesmart.llm.common import in_small_batches, read_corpus, stored
 from salesmart.llm.words import slices, words_of
 
 MAX_DISCOUNTED = 5
@@ -54,7 +54,7 @@ def text_bigrams(docs: DataFrame) -> DataFrame:
                 )
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    rows = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "learned", "text")
+    rows = in_small_batches(docs).select(F.monotonically_increasing_id().alias("row"), "doc_id", "learned", "text")
     return rows.mapInArrow(pairs, f"row long, doc_id {kind}, learned boolean, context long, word long, n long")
 
 

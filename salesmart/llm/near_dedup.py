@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from salesmart.llm.bloom import found_in
-from salesmart.llm.common import read_corpus, stored
+from salesmart.llm.common import in_small_batches, read_corpus, stored
 from salesmart.llm.components import components
 from salesmart.llm.words import slices, words_of
 
@@ -201,7 +201,7 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     ``component_id`` is the smallest ``doc_id`` reachable over pairs of similar documents,
     itself included. Null texts and texts without words are linked with nothing.
     """
-    slim = stored(sketches(docs), "sketches")
+    slim = stored(sketches(in_small_batches(docs)), "sketches")
     classes = slim.where("n_shingles > 0").groupBy("set_key").agg(
         F.min("doc_id").alias("rep"), F.first("n_shingles").alias("size"), F.first("sketch").alias("sketch")
     )

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from salesmart.llm.common import read_corpus, stored
+from salesmart.llm.common import in_small_batches, read_corpus, stored
 from salesmart.llm.cutting_stock import cutting_plan
 from salesmart.llm.tokens import encode_texts, tokenizer_path
 from salesmart.llm.words import slices
@@ -51,7 +51,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = SEQUENCE_TOKEN
                 yield pa.RecordBatch.from_arrays([part.column("doc_id").take(of), *columns], ["doc_id", "start", "length", "ids_crc32", "doc_tokens"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(cut, PIECES.format(id=kind))
+    return in_small_batches(docs).select("doc_id", "text").mapInArrow(cut, PIECES.format(id=kind))
 
 
 def numbered(pieces: DataFrame, total: int) -> DataFrame:

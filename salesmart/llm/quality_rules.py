@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.llm.common import read_corpus
+from salesmart.llm.common import in_small_batches, read_corpus
 from salesmart.llm.tokens import Known, loaded, tokenizer_path
 from salesmart.llm.words import Words, gathered, slices, words_of
 
@@ -145,7 +145,7 @@ def text_measures(docs: DataFrame, vocabulary: str) -> DataFrame:
         parts = [pd.DataFrame(dict(zip(MEASURES, measured(part.column(0), vocabulary), strict=True))) for part in slices(batch)]
         return pd.concat(parts, ignore_index=True) if parts else pd.DataFrame({name: [] for name in MEASURES})
 
-    return docs.withColumn("measures", measure("text"))
+    return in_small_batches(docs).withColumn("measures", measure("text"))
 
 
 def verdict(docs: DataFrame) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from salesmart.llm.bloom import BloomFilter, bloom_filter, found_in
-from salesmart.llm.common import read_corpus, stored
+from salesmart.llm.common import in_small_batches, read_corpus, stored
 from salesmart.llm.words import Words, slices, words_of
 
 WINDOW_WORDS = 20
@@ -122,7 +122,7 @@ def repeated_windows(docs: DataFrame, width: int = WINDOW_WORDS) -> DataFrame:
     ``first_start``. Earlier is a smaller id, null being the largest, or the same document
     and a smaller start. Rows that share an id count as one document.
     """
-    docs = docs.select(F.coalesce("doc_id", F.lit(NO_ID)).alias("doc"), "text")
+    docs = in_small_batches(docs).select(F.coalesce("doc_id", F.lit(NO_ID)).alias("doc"), "text")
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     repeated = bloom_filter(anchor_hashes(docs, width), size // BYTES_PER_ANCHOR, least=2)
     place = F.struct("doc", "start")
