@@ -7,13 +7,15 @@ beside it belong to the article too if they are as dense as the thinnest element
 and the body, or headings.
 
 Page furniture that markup names as such, a menu, a cookie notice or reader comments, is left
-out before densities are measured.
+out before densities are measured. Names of wrappers and of sections mislead, so what they mark
+stays if it holds an article or much of the text.
 """
 
 from __future__ import annotations
 
 import math
 import re
+from collections import Counter
 from html.parser import HTMLParser
 
 import pandas as pd
@@ -39,12 +41,20 @@ FURNITURE_NAMES = frozenset(
     "breadcrumb breadcrumbs pagination pager footer masthead header topbar toolbar comment comments disqus replies respond "
     "share sharing social related recommended newsletter subscribe subscription signup login search skip copyright".split()
 )
+#: Words that name an article as a reader's comment.
+COMMENT_NAMES = frozenset(("comment", "comments", "reply"))
+HEADINGS = frozenset(("h1", "h2", "h3", "h4", "h5", "h6"))
+#: Names on and in these say what the text is about: ids are made from headings, and code has comments.
+NAMED_BY_TEXT = HEADINGS | {"dt", "pre", "code"}
+#: Characters below which furniture beside an article is never taken for the text, however short the article.
+SHORT = 200
 #: An open element of the key is ended by the start of another one, up to the elements named.
 ENDED_BY_SIBLING = {
     "li": ("ul", "ol"), "dt": ("dl",), "dd": ("dl",), "tr": ("table",), "td": ("tr", "table"), "th": ("tr", "table"),
     "option": ("select",),
 }
 NAMED = re.compile(r"[a-z]+")
+UNNAMED = (frozenset(), frozenset(), "")
 
 
 class Page(HTMLParser):
@@ -53,6 +63,10 @@ class Page(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.tags, self.parents, self.hidden, self.texts = ["html"], [-1], [False], []
+        #: Words of furniture in class and role, the same in the id, and the id's letters.
+        self.names: list[tuple[frozenset, frozenset, str]] = [UNNAMED]
+        #: The outermost element of ``NAMED_BY_TEXT`` around each element, or -1.
+        self.labels = [-1]
         self.open, self.block = [0], 0
 
     def _close(self, tag: str, within: tuple[str, ...] = ()) -> None:
@@ -64,6 +78,13 @@ class Page(HTMLParser):
             if name in within:
                 return
 
+    @staticmethod
+    def _names(tag: str, attrs: list) -> tuple[frozenset, frozenset, str]:
+        known = COMMENT_NAMES if tag == "article" else FURNITURE_NAMES
+        kinds = NAMED.findall(" ".join(v or "" for k, v in attrs if k in ("class", "role")).lower())
+        own = NAMED.findall(" ".join(v or "" for k, v in attrs if k == "id").lower())
+        return (known.intersection(kinds), known.intersection(own), "".join(own)) if kinds or own else UNNAMED
+
     def handle_starttag(self, tag: str, attrs: list) -> None:
         if tag not in INLINE:
             self.block += 1
@@ -79,12 +100,13 @@ class Page(HTMLParser):
         parent = self.open[-1]
         hidden = self.hidden[parent] or tag in FURNITURE
         if not hidden and tag not in ("body", "main", "article"):
-            names = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role")).lower()
-            hidden = not FURNITURE_NAMES.isdisjoint(NAMED.findall(names)) or any(k == "hidden" for k, _ in attrs)
+            hidden = any(k == "hidden" for k, _ in attrs)
             hidden = hidden or (tag == "header" and not {"article", "main"} & {self.tags[i] for i in self.open})
-        elif not hidden and tag == "article":
-            names = " ".join(v or "" for k, v in attrs if k in ("class", "id")).lower()
-            hidden = not {"comment", "comments", "reply"}.isdisjoint(NAMED.findall(names))
+        label = self.labels[parent]
+        if label < 0 and tag in NAMED_BY_TEXT:
+            label = len(self.tags)
+        self.labels.append(label)
+        self.names.append(UNNAMED if hidden or label >= 0 or tag in ("body", "main") else self._names(tag, attrs))
         self.tags.append(tag)
         self.parents.append(parent)
         self.hidden.append(hidden)
@@ -105,6 +127,61 @@ class Page(HTMLParser):
             self.texts.append((self.open[-1], self.block, data))
 
 
+def hide_furniture(page: Page) -> None:
+    """Hide the elements named as furniture, and drop their text.
+
+    An element stays if it holds an article or half of the text around it: that of its article
+    or main element, or of the page. So do all elements of a name that hold half of it together,
+    such as the blocks a page is built from. Text in links doesn't count, nor do a few words
+    beside an article.
+    """
+    if not any(kinds or own for kinds, own, _ in page.names):
+        return
+    n = len(page.tags)
+    chars, plain, holds, heading, titles = [0] * n, [0] * n, [False] * n, [-1] * n, {}
+    for node, _, text in page.texts:
+        chars[node] += len("".join(text.split()))
+        if page.labels[node] >= 0:
+            titles.setdefault(page.labels[node], []).append(text)
+    plain[:] = chars
+    articles = [tag == "main" or (tag == "article" and not (kinds or own)) for tag, (kinds, own, _) in zip(page.tags, page.names, strict=True)]
+    for i in range(n - 1, 0, -1):
+        if page.hidden[i]:
+            continue
+        parent = page.parents[i]
+        if page.tags[i] == "a":
+            plain[i] = 0
+        chars[parent] += chars[i]
+        plain[parent] += plain[i]
+        holds[parent] = holds[parent] or holds[i] or articles[i]
+        if page.tags[i] in HEADINGS:
+            heading[i] = i
+        if heading[i] >= 0:
+            heading[parent] = heading[i]
+
+    def little(size: int, outer: int) -> bool:
+        return 2 * size < plain[outer] or (holds[outer] and size < SHORT)
+
+    around, above, named, together = [0] * n, [frozenset()] * n, [frozenset()] * n, Counter()
+    for i in range(1, n):
+        parent = page.parents[i]
+        around[i] = parent if articles[parent] else around[parent]
+        above[i] = above[parent] | named[parent] if named[parent] else above[parent]
+        kinds, own, letters = page.names[i]
+        if own and not own & COMMENT_NAMES and 2 * plain[i] > chars[i]:
+            title = "".join(titles.get(heading[i], ())).lower()
+            if letters == "".join(NAMED.findall(title)):
+                own = frozenset()
+        if (kinds or own) and not holds[i] and little(plain[i], around[i]):
+            named[i] = kinds | own
+            for name in named[i] - above[i]:
+                together[around[i], name] += plain[i]
+    for i in range(1, n):
+        furniture = any(little(together[around[i], name], around[i]) for name in named[i])
+        page.hidden[i] = page.hidden[i] or page.hidden[page.parents[i]] or furniture
+    page.texts = [found for found in page.texts if not page.hidden[found[0]]]
+
+
 def densities(page: Page) -> list[float]:
     """The composite text density of every element; 0 for page furniture."""
     n = len(page.tags)
@@ -150,7 +227,7 @@ def content_roots(page: Page) -> set[int]:
         return {best}
     threshold = min(density[i] for i in path)
     beside = [i for i, parent in enumerate(page.parents) if parent == path[1]]
-    return {best} | {i for i in beside if density[i] >= threshold or re.fullmatch("h[1-6]", page.tags[i])}
+    return {best} | {i for i in beside if density[i] >= threshold or page.tags[i] in HEADINGS}
 
 
 def main_text(html: str | None) -> str:
@@ -158,6 +235,7 @@ def main_text(html: str | None) -> str:
     page = Page()
     page.feed(html or "")
     page.close()
+    hide_furniture(page)
     if not page.texts:
         return ""
     roots = content_roots(page)

@@ -105,3 +105,23 @@ def test_main_text():
     assert [main_text(x) for x in (None, "", "<p>", "<script>x</script>")] == [""] * 4
     assert main_text("just text") == "just text"
     assert len(main_text("<div>" * 3000 + "deep")) == 4
+
+
+def test_names_of_wrappers_and_sections_keep_their_text():
+    text = "A paragraph of the article, long enough to count as text."
+    more = "Another paragraph of it, which tells what others have found."
+    side = "<div class=sidebar><p>Weather today</p></div>"
+    whole = f"{text}\n\n{more}"
+    assert main_text(f"<div class=has-sidebar><div><p>{text}<p>{more}</div>{side}</div>") == whole
+    assert main_text(f"<div class=content-sidebar-wrap><article><p>{text}<p>{more}</article>{side}</div>") == whole
+    # Every block of the page bears the name.
+    assert main_text("<div>" + "".join(f"<div class=page-widget><p>{t}</p></div>" for t in (text, more, text)) + f"</div>{side}") == f"{whole}\n\n{text}"
+    for section in (
+        f"<h2 id=related-work>Related work</h2><p>{more}</p>",
+        f"<h2><span id=Related_work>Related work</span></h2><p>{more}</p>",
+        f"<section id=related-work><h2>Related work</h2><p>{more}</p></section>",
+    ):
+        page = f"<article><p>{text}</p><p>{text}</p>{section}<div class=related><p>Read on</p></div></article>"
+        assert main_text(page) == f"{text}\n\n{text}\n\nRelated work\n\n{more}"
+    assert main_text(f"<article><p>{text}</p><pre>x = 1 <span class=comment># one</span></pre></article>") == f"{text}\n\nx = 1 # one"
+    assert main_text("<div class=ad>More words than the article has.</div><article><p>Short.</p></article>") == "Short."
