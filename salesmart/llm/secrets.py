@@ -62,6 +62,11 @@ def upper_tail(z: Column) -> Column:
     return F.when(z >= 0, tail).otherwise(1 - tail)
 
 
+def computed_once(value: Column, use) -> Column:
+    """``use`` of ``value``; SQL would compute an expression again at each of its places, even for every letter."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
 def randomness(text: Column) -> Column:
     """The p-value of the string under the assumption that it is random in its encoding."""
     digits, lower, upper = "0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
@@ -71,22 +76,33 @@ def randomness(text: Column) -> Column:
         .when(text.rlike("^[0-9a-z]+$"), digits + lower)
         .when(text.rlike("^[0-9A-Z]+$"), digits + upper)
         .when(text.rlike("^[0-9a-zA-Z]+$"), digits + upper + lower)
+        .when(text.rlike("^[0-9a-zA-Z+/]+$"), digits + upper + lower + "+/")
+        .when(text.rlike("^[0-9a-zA-Z_-]+$"), digits + upper + lower + "_-")
         .otherwise(digits + upper + lower + "+/_-")
     )
-    letters, n, size = F.split(text, ""), F.length(text).cast("double"), F.length(alphabet).cast("double")
+    parts = F.struct(alphabet.alias("alphabet"), F.length(alphabet).cast("double").alias("size"), F.split(text, "").alias("letters"), F.length(text).cast("double").alias("n"))
 
     def total(values: Column, value) -> Column:
         return F.aggregate(values, F.lit(0.0), lambda done, x: done + value(x))
 
-    squares = total(F.array_distinct(letters), lambda c: F.pow(n - F.length(F.replace(text, c, F.lit(""))), F.lit(2.0)))
-    uneven = (size / n * squares - n - (size - 1)) / F.sqrt(2 * (size - 1) * (n - 1) / n)
+    def tested(part: Column) -> Column:
+        letters, n, size = part["letters"], part["n"], part["size"]
+        squares = total(F.array_distinct(letters), lambda c: F.pow(n - F.length(F.replace(text, c, F.lit(""))), F.lit(2.0)))
+        uneven = (size / n * squares - n - (size - 1)) / F.sqrt(2 * (size - 1) * (n - 1) / n)
+
+        def scores(codes: Column) -> Column:
+            pairs = F.zip_with(F.slice(codes, F.lit(1), F.size(codes) - 1), F.slice(codes, F.lit(2), F.size(codes) - 1), lambda a, b: F.struct(a.alias("a"), b.alias("b")))
+            changes = total(pairs, lambda p: F.when((p["a"] < 0) != (p["b"] < 0), 1.0).otherwise(0.0))
+            runs = F.abs(changes - (n - 1) / 2) / F.sqrt((n - 1) / 4)
+            serial = F.abs(total(pairs, lambda p: p["a"] * p["b"])) * 12 / F.sqrt(n - 1)
+            return F.struct(uneven.alias("uneven"), runs.alias("runs"), serial.alias("serial"))
 
-    codes = F.transform(letters, lambda c: (F.instr(alphabet, c) - 0.5) / size - 0.5)
-    pairs = F.zip_with(F.slice(codes, F.lit(1), F.size(codes) - 1), F.slice(codes, F.lit(2), F.size(codes) - 1), lambda a, b: F.struct(a.alias("a"), b.alias("b")))
-    changes = total(pairs, lambda p: F.when((p["a"] < 0) != (p["b"] < 0), 1.0).otherwise(0.0))
-    runs = F.abs(changes - (n - 1) / 2) / F.sqrt((n - 1) / 4)
-    serial = F.abs(total(pairs, lambda p: p["a"] * p["b"])) * 12 / F.sqrt(n - 1)
-    return F.least(F.lit(1.0), 3 * F.least(upper_tail(uneven), 2 * upper_tail(runs), 2 * upper_tail(serial)))
+        return computed_once(F.transform(letters, lambda c: (F.instr(part["alphabet"], c) - 0.5) / size - 0.5), scores)
+
+    return computed_once(
+        computed_once(parts, tested),
+        lambda z: F.least(F.lit(1.0), 3 * F.least(upper_tail(z["uneven"]), 2 * upper_tail(z["runs"]), 2 * upper_tail(z["serial"]))),
+    )
 
 
 def evidence(text: Column) -> Column:

@@ -96,6 +96,15 @@ def test_secrets(spark, docs, empty):
     assert secrets.find_secrets(docs).count() == docs.count() and secrets.find_secrets(empty).isEmpty()
 
 
+@pytest.mark.parametrize("signs", ["+/", "-_"])
+def test_long_random_strings_in_base64_are_found(spark, signs):
+    rng = random.Random(8)
+    # Made up for the test.
+    texts = ["".join(rng.choices(string.ascii_letters + string.digits + signs, k=k)) for k in (40, 1200, 2400, 5000, 8000)]
+    found = secrets.find_secrets(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r["doc_id"]: [s["text"] for s in r["spans"]] for r in found} == {i: [t] for i, t in enumerate(texts)}
+
+
 def test_main_text():
     page = """<html><head><title>T</title></head><body><header><h1>Site</h1></header><div id=sidebar>Some text here</div>
       <div class=content><h2>Title &amp; more</h2><div><p>One two three four five,
