@@ -220,13 +220,15 @@ def content_roots(page: Page) -> set[int]:
     path = [best]
     while page.parents[path[-1]] >= 0:
         path.append(page.parents[path[-1]])
-    for name in ("article", "main"):
-        if named := [i for i in path if page.tags[i] == name]:
-            return {named[-1]}
-    if len(path) < 2 or page.tags[best] == "body":
-        return {best}
     threshold = min(density[i] for i in path)
-    beside = [i for i, parent in enumerate(page.parents) if parent == path[1]]
+    # An article is taken whole; others beside it can hold the rest of the text.
+    if articles := [i for i in path if page.tags[i] == "article"]:
+        best = articles[-1]
+    elif mains := [i for i in path if page.tags[i] == "main"]:
+        return {mains[-1]}
+    if page.parents[best] < 0 or page.tags[best] == "body":
+        return {best}
+    beside = [i for i, parent in enumerate(page.parents) if parent == page.parents[best]]
     return {best} | {i for i in beside if density[i] >= threshold or page.tags[i] in HEADINGS}
 
 

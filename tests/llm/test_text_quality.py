@@ -134,3 +134,11 @@ def test_names_of_wrappers_and_sections_keep_their_text():
         assert main_text(page) == f"{text}\n\n{text}\n\nRelated work\n\n{more}"
     assert main_text(f"<article><p>{text}</p><pre>x = 1 <span class=comment># one</span></pre></article>") == f"{text}\n\nx = 1 # one"
     assert main_text("<div class=ad>More words than the article has.</div><article><p>Short.</p></article>") == "Short."
+
+
+def test_text_spread_over_articles():
+    texts = [" ".join(f"Sentence {i} of part {part} tells something." for i in range(5)) for part in range(12)]
+    first, second = ("<article>" + "".join(f"<p>{t}</p>" for t in half) + "</article>" for half in (texts[:6], texts[6:]))
+    teaser = "<article><a href=x>Read another story</a> <a href=y>today</a></article>"
+    for page in (f"<body>{first}{second}{teaser}</body>", f"<main>{teaser}{first}{second}</main>"):
+        assert main_text(page) == "\n\n".join(texts)
