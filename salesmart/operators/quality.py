@@ -68,10 +68,10 @@ def not_null_violations(table_name: str, df: DataFrame, columns: Sequence[str],
 def duplicate_keys(table_name: str, df: DataFrame, key: str = "id") -> DataFrame:
     """Ids occurring in two or more rows: occurrences and distinct row versions (nulls equal).
 
-    Whole rows are compared only for ids that repeat.
+    Whole rows are compared only for ids that repeat. Rows without an id count as sharing one.
     """
-    repeated = df.groupBy(key).agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select(key)
-    per_version = df.join(repeated, key).groupBy(*df.columns).agg(F.count(F.lit(1)).alias("n"))
+    repeated = df.groupBy(key).agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select(F.col(key).alias("_repeated"))
+    per_version = df.join(repeated, F.col(key).eqNullSafe(F.col("_repeated")), "left_semi").groupBy(*df.columns).agg(F.count(F.lit(1)).alias("n"))
     per_key = per_version.groupBy(key).agg(
         F.sum("n").cast(T.LongType()).alias("occurrences"), F.count(F.lit(1)).alias("versions")
     )

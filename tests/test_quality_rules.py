@@ -10,3 +10,11 @@ def test_decimal_bound_violations_on_text_values(spark):
     df = spark.createDataFrame(rows, "id long, total string")
     got = sorted((r["row_id"], r["value"]) for r in decimal_bound_violations("car_orders", df, ["total"]).collect())
     assert got == [(3, "100000000.00"), (4, "abc")]
+
+
+def test_rows_without_an_id_share_a_key(spark):
+    from salesmart.operators.quality import duplicate_keys
+
+    df = spark.createDataFrame([(None, "a"), (None, "b"), (1, "c"), (2, "d"), (2, "d")], "id long, name string")
+    got = {r["row_id"]: (r["occurrences"], r["versions"]) for r in duplicate_keys("shoppers", df).collect()}
+    assert got == {None: (2, 2), 2: (2, 1)}
