@@ -97,8 +97,24 @@ def anchor_hashes(docs: DataFrame, width: int) -> DataFrame:
     return docs.select("text").mapInArrow(found, "anchor long")
 
 
+def seen_before(windows: np.ndarray, docs: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Which of these places come after another one of the same window among them."""
+    order = np.lexsort((starts, docs, windows))
+    windows, docs, starts = windows[order], docs[order], starts[order]
+    begins = np.ones(len(order), bool)
+    begins[1:] = windows[1:] != windows[:-1]
+    first = np.flatnonzero(begins)[np.cumsum(begins) - 1]
+    found = np.empty(len(order), bool)
+    found[order] = (docs != docs[first]) | (starts != starts[first])
+    return found
+
+
 def suspect_windows(docs: DataFrame, repeated: BloomFilter, width: int) -> DataFrame:
-    """``window`` (a hash), ``doc`` and ``start`` of all windows whose anchor may occur twice."""
+    """``window`` (a hash), ``doc`` and ``start`` of all windows whose anchor may occur twice.
+
+    ``spread`` is 0, or a number above it that differs between places if the window is known to
+    begin earlier too. Such places needn't meet the others of a common window in one task.
+    """
 
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -109,10 +125,26 @@ def suspect_windows(docs: DataFrame, repeated: BloomFilter, width: int) -> DataF
                 windows, starts = windows[again], starts[again]
                 of = np.searchsorted(words.bounds, starts, "right") - 1
                 docs_of = part.column("doc").to_numpy(zero_copy_only=False)[of]
-                columns = [windows.view(np.int64), docs_of, (starts - words.bounds[of]).astype(np.int32)]
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["window", "doc", "start"])
+                starts = starts - words.bounds[of]
+                spread = np.where(seen_before(windows, docs_of, starts), (docs_of + starts) % (2**31 - 2) + 1, 0)
+                columns = [windows.view(np.int64), docs_of, starts.astype(np.int32), spread.astype(np.int32)]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["window", "doc", "start", "spread"])
+
+    return docs.select("doc", "text").mapInArrow(found, "window long, doc long, start int, spread int")
+
 
-    return docs.select("doc", "text").mapInArrow(found, "window long, doc long, start int")
+def all_suspects(docs: DataFrame, width: int) -> DataFrame:
+    """The suspect windows of ``docs``, where null is the largest id."""
+    docs = in_small_batches(docs).select(F.coalesce("doc_id", F.lit(NO_ID)).alias("doc"), "text")
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    return suspect_windows(docs, bloom_filter(anchor_hashes(docs, width), size // BYTES_PER_ANCHOR, least=2), width)
+
+
+def repeated_starts(docs: DataFrame, width: int = WINDOW_WORDS) -> DataFrame:
+    """``doc`` and ``start`` as in ``repeated_windows``, with common windows spread over tasks."""
+    place = F.struct("doc", "start")
+    found = all_suspects(docs, width).withColumn("first", F.min(place).over(Window.partitionBy("window", "spread")))
+    return found.where((F.col("spread") > 0) | (place > F.col("first"))).select("doc", "start")
 
 
 def repeated_windows(docs: DataFrame, width: int = WINDOW_WORDS) -> DataFrame:
@@ -122,11 +154,8 @@ def repeated_windows(docs: DataFrame, width: int = WINDOW_WORDS) -> DataFrame:
     ``first_start``. Earlier is a smaller id, null being the largest, or the same document
     and a smaller start. Rows that share an id count as one document.
     """
-    docs = in_small_batches(docs).select(F.coalesce("doc_id", F.lit(NO_ID)).alias("doc"), "text")
-    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    repeated = bloom_filter(anchor_hashes(docs, width), size // BYTES_PER_ANCHOR, least=2)
     place = F.struct("doc", "start")
-    found = suspect_windows(docs, repeated, width).withColumn("first", F.min(place).over(Window.partitionBy("window")))
+    found = all_suspects(docs, width).withColumn("first", F.min(place).over(Window.partitionBy("window")))
     return found.where(place > F.col("first")).select("doc", "start", F.col("first.doc").alias("first_doc"), F.col("first.start").alias("first_start"))
 
 
@@ -156,7 +185,7 @@ def without_repeated_passages(docs: DataFrame, width: int = WINDOW_WORDS) -> Dat
                     ["doc_id", "n_words", "n_removed", "kept"],
                 )
 
-    spans = stored(repeated_windows(docs, width).groupBy("doc").agg(F.collect_list("start").alias("starts")), "repeats")
+    spans = stored(repeated_starts(docs, width).groupBy("doc").agg(F.collect_list("start").alias("starts")), "repeats")
     docs = docs.select("doc_id", "text", F.coalesce("doc_id", F.lit(NO_ID)).alias("doc"))
     docs = docs.withColumn("cut", found_in(spans.select("doc"), spans.count())(F.col("doc")))
     whole = docs.where("not cut").select("doc_id", "text", F.lit(None).cast("array<int>").alias("starts"))

@@ -76,6 +76,16 @@ def test_repeated_passages(docs, rows):
     assert any(gone for _, gone, _ in expected.values())
 
 
+def test_places_of_a_common_passage_are_spread(spark, docs):
+    passage = " ".join(f"word{i}" for i in range(20))
+    common = spark.createDataFrame([(i, f"{i} {passage}") for i in range(500)], "doc_id long, text string").coalesce(2)
+    together = repeated_passages.all_suspects(common, 20).groupBy("window", "spread").count()
+    assert together.agg({"count": "max"}).first()[0] <= 2
+    for table in (common, docs.select("doc_id", "text")):
+        found = repeated_passages.repeated_starts(table).collect()
+        assert sorted(found) == sorted(repeated_passages.repeated_windows(table).select("doc", "start").collect()) != []
+
+
 def test_empty_tables(empty):
     assert exact_dedup.exact_groups(empty).isEmpty()
     assert exact_dedup.without_exact_copies(empty).isEmpty()
