@@ -104,6 +104,19 @@ RATE_RECORDS = T.StructType(
     ]
 )
 
+ORDER_ENTRIES = T.StructType(
+    [
+        T.StructField("entry_seq", T.LongType()),
+        T.StructField("id", T.LongType()),
+        T.StructField("user_id", T.LongType()),
+        T.StructField("total", MONEY),
+        T.StructField("currency", T.StringType()),
+        T.StructField("payment", T.StringType()),
+        T.StructField("created_at", T.TimestampNTZType()),
+        T.StructField("landed_at", T.TimestampNTZType()),
+    ]
+)
+
 SOURCE_TABLES: dict[str, T.StructType] = {
     "car_orders": CAR_ORDERS,
     "order_lines": ORDER_LINES,
@@ -114,6 +127,7 @@ SOURCE_TABLES: dict[str, T.StructType] = {
     "fx_pairs": FX_PAIRS,
     "fx_payloads": FX_PAYLOADS,
     "rate_records": RATE_RECORDS,
+    "order_entries": ORDER_ENTRIES,
 }
 
 # The six quote currencies of the daily rate table, in the table's column order.
