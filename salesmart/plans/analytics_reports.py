@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from salesmart.operators import analytics as A
+from salesmart.operators import baskets
 from salesmart.operators.sales import late_restatements
 from salesmart.plans.sales_reports import BACKFILL_DATES
 from salesmart.sources.tables import read_table
@@ -363,3 +364,20 @@ JOIN vehicles v ON v.id = l.product_id
 JOIN stock_levels s ON s.id = v.inventory_id
 GROUP BY a.d, v.id, v.Make, v.Model
 """
+
+
+def also_bought_vehicles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each vehicle, the five others most often in the same order."""
+    return baskets.also_bought(_t(spark, tables_dir, "order_lines"), _t(spark, tables_dir, "vehicles"))
+
+
+ALSO_BOUGHT_VEHICLES_SQL = """
+WITH contents AS (SELECT DISTINCT order_id, product_id AS v FROM order_lines WHERE product_id IN (SELECT id FROM vehicles)),
+pairs AS (
+    SELECT a.v AS vehicle_id, b.v AS partner_id, count(*) AS orders_together
+    FROM contents a JOIN contents b ON a.order_id = b.order_id AND a.v <> b.v GROUP BY 1, 2
+),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY vehicle_id ORDER BY orders_together DESC, partner_id) AS rank FROM pairs)
+SELECT vehicle_id, CAST(rank AS INTEGER) AS rank, partner_id, orders_together, orders_together / n AS share
+FROM ranked JOIN (SELECT v, count(*) AS n FROM contents GROUP BY 1) ON v = vehicle_id WHERE rank <= 5
+"""
