@@ -31,18 +31,21 @@ INLINE = frozenset(
 )
 #: Elements that are never part of the article.
 FURNITURE = frozenset(
-    "head title script style noscript template nav footer aside form button select textarea iframe object svg canvas "
+    "head title script style noscript template nav footer aside button select textarea iframe object svg canvas "
     "dialog menu audio video".split()
 )
 #: Words of class, id and role that name page furniture.
 FURNITURE_NAMES = frozenset(
     "ad ads adbox advert adverts advertisement advertisements adsense sponsor sponsored promo promotion banner cookie cookies "
     "consent gdpr notice notices alert popup modal overlay sidebar aside rail widget widgets menu menubar nav navbar navigation "
-    "breadcrumb breadcrumbs pagination pager footer masthead header topbar toolbar comment comments disqus replies respond "
+    "breadcrumb breadcrumbs pagination pager footer masthead header topbar toolbar comment comments disqus reply replies respond "
     "share sharing social related recommended newsletter subscribe subscription signup login search skip copyright".split()
 )
-#: Words that name an article as a reader's comment.
+#: Words that name an element, or an article, as a reader's comment, and as a list of comments.
 COMMENT_NAMES = frozenset(("comment", "comments", "reply"))
+COMMENT_LISTS = frozenset(("comments", "replies", "disqus"))
+#: A form can be page furniture, or hold the whole page.
+FORM = frozenset(("form",))
 HEADINGS = frozenset(("h1", "h2", "h3", "h4", "h5", "h6"))
 #: Names on and in these say what the text is about: ids are made from headings, and code has comments.
 NAMED_BY_TEXT = HEADINGS | {"dt", "pre", "code"}
@@ -62,21 +65,37 @@ class Page(HTMLParser):
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
+        self.ended = self.in_body = False
         self.tags, self.parents, self.hidden, self.texts = ["html"], [-1], [False], []
         #: Words of furniture in class and role, the same in the id, and the id's letters.
         self.names: list[tuple[frozenset, frozenset, str]] = [UNNAMED]
         #: The outermost element of ``NAMED_BY_TEXT`` around each element, or -1.
         self.labels = [-1]
         self.open, self.block = [0], 0
+        #: The places in ``open`` of each tag's elements.
+        self.depths: dict[str, list[int]] = {}
+
+    def _innermost(self, tags: tuple[str, ...]) -> int:
+        """The place in ``open`` of the innermost element with one of the tags, or 0."""
+        return max((self.depths[tag][-1] for tag in tags if self.depths.get(tag)), default=0)
 
     def _close(self, tag: str, within: tuple[str, ...] = ()) -> None:
-        for depth in range(len(self.open) - 1, 0, -1):
-            name = self.tags[self.open[depth]]
-            if name == tag:
-                del self.open[depth:]
-                return
-            if name in within:
-                return
+        depth = self._innermost((tag,))
+        if depth > self._innermost(within):
+            for node in self.open[depth:]:
+                self.depths[self.tags[node]].pop()
+            del self.open[depth:]
+
+    def parse_comment(self, i: int, report: bool = True) -> int:
+        for empty in ("<!-->", "<!--->"):
+            if self.rawdata.startswith(empty, i):
+                return i + len(empty)
+        end = super().parse_comment(i, report)
+        return len(self.rawdata) if end < 0 and self.ended else end  # an unclosed comment goes on to the end
+
+    def close(self) -> None:
+        self.ended = True
+        super().close()
 
     @staticmethod
     def _names(tag: str, attrs: list) -> tuple[frozenset, frozenset, str]:
@@ -94,24 +113,29 @@ class Page(HTMLParser):
             if tag in ("dt", "dd"):
                 self._close("dd" if tag == "dt" else "dt", ("dl",))
         if tag == "body" or tag == "html":
-            if tag == "html" or "body" in self.tags:
+            if tag == "html" or self.in_body:
                 return
+            self.in_body = True
             self._close("head")
         parent = self.open[-1]
         hidden = self.hidden[parent] or tag in FURNITURE
         if not hidden and tag not in ("body", "main", "article"):
             hidden = any(k == "hidden" for k, _ in attrs)
-            hidden = hidden or (tag == "header" and not {"article", "main"} & {self.tags[i] for i in self.open})
+            hidden = hidden or (tag == "header" and not self._innermost(("article", "main")))
         label = self.labels[parent]
         if label < 0 and tag in NAMED_BY_TEXT:
             label = len(self.tags)
         self.labels.append(label)
-        self.names.append(UNNAMED if hidden or label >= 0 or tag in ("body", "main") else self._names(tag, attrs))
+        kinds, own, letters = UNNAMED if hidden or label >= 0 or tag in ("body", "main") else self._names(tag, attrs)
+        self.names.append((kinds | FORM if tag == "form" else kinds, own, letters))
         self.tags.append(tag)
         self.parents.append(parent)
         self.hidden.append(hidden)
         if tag not in VOID:
+            self.depths.setdefault(tag, []).append(len(self.open))
             self.open.append(len(self.tags) - 1)
+        elif tag == "br":
+            self.handle_data(" ")
 
     def handle_startendtag(self, tag: str, attrs: list) -> None:
         self.handle_starttag(tag, attrs)
@@ -133,7 +157,8 @@ def hide_furniture(page: Page) -> None:
     An element stays if it holds an article or half of the text around it: that of its article
     or main element, or of the page. So do all elements of a name that hold half of it together,
     such as the blocks a page is built from. Text in links doesn't count, nor do a few words
-    beside an article.
+    beside an article. Readers' comments are hidden however long they are: several of them side
+    by side, and a list of them beside other text.
     """
     if not any(kinds or own for kinds, own, _ in page.names):
         return
@@ -162,6 +187,7 @@ def hide_furniture(page: Page) -> None:
     def little(size: int, outer: int) -> bool:
         return 2 * size < plain[outer] or (holds[outer] and size < SHORT)
 
+    comments = Counter(parent for parent, (kinds, own, _) in zip(page.parents, page.names, strict=True) if COMMENT_NAMES & (kinds | own))
     around, above, named, together = [0] * n, [frozenset()] * n, [frozenset()] * n, Counter()
     for i in range(1, n):
         parent = page.parents[i]
@@ -172,7 +198,11 @@ def hide_furniture(page: Page) -> None:
             title = "".join(titles.get(heading[i], ())).lower()
             if letters == "".join(NAMED.findall(title)):
                 own = frozenset()
-        if (kinds or own) and not holds[i] and little(plain[i], around[i]):
+        if not holds[i] and (
+            (COMMENT_NAMES & (kinds | own) and comments[parent] > 1) or (COMMENT_LISTS & (kinds | own) and plain[0] - plain[i] >= SHORT)
+        ):
+            page.hidden[i] = True
+        elif (kinds or own) and not holds[i] and little(plain[i], around[i]):
             named[i] = kinds | own
             for name in named[i] - above[i]:
                 together[around[i], name] += plain[i]

@@ -6,6 +6,7 @@ import math
 import random
 import re
 import string
+import time
 from collections import Counter
 
 import numpy as np
@@ -14,7 +15,7 @@ import pytest
 from salesmart.llm import language_model, quality_model, quality_rules, secrets
 from salesmart.llm.additive_model import chances, fit
 from salesmart.llm.common import read_corpus
-from salesmart.llm.html_text import main_text
+from salesmart.llm.html_text import extract_text, main_text
 from salesmart.llm.tokens import tokenizer_path
 
 VOCABULARY = "piece_bpe_32k.model"
@@ -142,3 +143,44 @@ def test_text_spread_over_articles():
     teaser = "<article><a href=x>Read another story</a> <a href=y>today</a></article>"
     for page in (f"<body>{first}{second}{teaser}</body>", f"<main>{teaser}{first}{second}</main>"):
         assert main_text(page) == "\n\n".join(texts)
+
+
+def test_pages_inside_a_form():
+    text = "The whole page is in a form, as some web frameworks write it, with its text and all."
+    page = f"<body><form action=x><input type=hidden value=1><div><p>{text}<p>{text}</div><button>Send</button></form></body>"
+    assert main_text(page) == f"{text}\n\n{text}"
+    search = "<form><label>Find a word</label><input><button>Go</button></form>"
+    assert main_text(f"<body>{search}<div><p>{text}<p>{text}</div></body>") == f"{text}\n\n{text}"
+
+
+def test_line_breaks_and_open_comments():
+    assert main_text("<p>first line<br>second line<br/>third</p>") == "first line second line third"
+    assert main_text("<p>Some text here.</p><!-- never closed <b>bold</b> <p>more") == "Some text here."
+    assert main_text("<p>Some <!-- closed --> text <!-->here.</p>") == "Some text here."
+
+
+def test_readers_comments_longer_than_the_article():
+    # Made up for the test.
+    text = "A short article of one paragraph, which many readers had something to say about, and said it."
+    comment = "I have read this twice and still wonder about it, so let me tell you at length what I think. " * 4
+    for opened, closed in (("<div class=comment>", "</div>"), ("<li class='reply odd'>", "</li>"), ("<article class=comment>", "</article>")):
+        several = f"{opened}<p>{comment}</p>{closed}" * 6
+        assert main_text(f"<body><div class=post><p>{text}</p><p>{text}</p></div><div id=comments><h3>6 comments</h3>{several}</div></body>") == f"{text}\n\n{text}"
+    plain = f"<p>{comment}</p>" * 6
+    assert main_text(f"<body><div class=post><p>{text}</p><p>{text}</p><p>{text}</p></div><div class=comments>{plain}</div></body>") == "\n\n".join([text] * 3)
+    wrapper = f"<body><div class='page comments-open'><div><p>{text}</p><p>{text}</p></div></div></body>"
+    assert main_text(wrapper) == f"{text}\n\n{text}"
+
+
+@pytest.mark.parametrize("tag", ["b", "div", "p", "li", "header"])
+def test_time_grows_with_unclosed_tags(tag):
+    started = time.process_time()
+    found = main_text(f"<body><{tag}>" + f"<{tag}>word </i></u>" * 50_000)
+    assert time.process_time() - started < 30
+    assert found.count("word") == (0 if tag == "header" else 50_000)
+
+
+def test_texts_of_a_table_of_pages(spark):
+    pages = spark.createDataFrame([(1, "u", "<p>One &amp; two</p>"), (1, "u", "<p>One &amp; two</p>"), (2, None, None), (3, "", "")], "page_id long, url string, html string")
+    assert sorted(r["main_text"] for r in extract_text(pages).collect()) == ["", "", "One & two", "One & two"]
+    assert extract_text(pages.limit(0)).isEmpty()
