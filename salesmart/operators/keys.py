@@ -119,6 +119,24 @@ def with_prior_max(df: DataFrame, key: str, value: str, out_col: str, ranges: in
     return ranged.withColumn(out_col, combined).drop("_range")
 
 
+def with_prior_sum(df: DataFrame, group: str, order: Sequence[str], value: str, out_col: str, ranges: int | None = None) -> DataFrame:
+    """Add ``out_col``: the sum of ``value`` over the rows of the same ``group`` that come before in ``order``.
+
+    ``order`` must tell the rows of a group apart; its first column is numeric. A group is cut
+    into ranges of that column, which are summed on their own first, so a group that holds much
+    of the table is spread over tasks.
+    """
+    if ranges is None:
+        ranges = max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "8")))
+    ranged = df.withColumn("_range", _range_index(F.col(order[0]), _range_bounds(df, order[0], ranges)))
+    sums = ranged.groupBy(group, "_range").agg(F.sum(value).alias("_sum"))
+    earlier = F.sum("_sum").over(Window.partitionBy(group).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1))
+    sums = sums.select(group, "_range", F.coalesce(earlier, F.lit(0)).alias("_earlier"))
+    within = F.sum(value).over(Window.partitionBy(group, "_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1))
+    joined = ranged.join(sums, [group, "_range"])
+    return joined.withColumn(out_col, F.col("_earlier") + F.coalesce(within, F.lit(0))).select(*df.columns, out_col)
+
+
 # ---------------------------------------------------------------------------
 # Versions
 
