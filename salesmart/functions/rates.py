@@ -71,9 +71,9 @@ def select_pairs(rates: Column, pairs: Column) -> Column:
     return F.map_from_arrays(pairs, F.transform(pairs, lambda c: rate_for(rates, c)))
 
 
-def missing_pairs(rates: Column, pairs: Column) -> Column:
-    """Wanted codes that the map does not hold as a key (a key with a null value counts as held)."""
-    return F.array_except(pairs, upper_keys(rates))
+def missing_pairs(codes: Column, pairs: Column) -> Column:
+    """Wanted codes that are not among the upper-case ``codes`` of a payload."""
+    return F.array_except(pairs, codes)
 
 
 def parse_payload(body: Column) -> Column:
@@ -82,16 +82,27 @@ def parse_payload(body: Column) -> Column:
 
 
 def is_json_object(body: Column) -> Column:
-    """True when the text parses as a JSON object (not an array, scalar, cut-off text or text after the object)."""
-    return F.json_object_keys(body).isNotNull() & body.rlike(r"\}\s*$")
+    """True when the text parses as a JSON object (not an array, scalar, cut-off text or text after the object).
+
+    Parsers stop at the object's end, so the text is read as a list's only element too.
+    """
+    alone = F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1
+    return F.json_object_keys(body).isNotNull() & body.rlike(r"\}\s*$") & F.coalesce(alone, F.lit(False))
 
 
 def payload_columns(body: Column) -> dict[str, Column]:
-    """Derived payload columns: object check, date text, valid rate date and rates map."""
+    """Derived payload columns: object check, date text, valid rate date, rates map and its codes.
+
+    ``codes`` are the upper-case keys of the rates object, also if its values are no numbers and
+    ``rates`` is null; they are null if there is no such object.
+    """
     parsed = parse_payload(body)
+    rates = parsed.getField("rates")
+    written = F.transform(F.json_object_keys(F.get_json_object(body, "$.rates")), lambda k: F.upper(k))
     return {
         "is_object": F.coalesce(is_json_object(body), F.lit(False)),
         "date_text": parsed.getField("date"),
         "rate_date": valid_iso_date(parsed.getField("date")),
-        "rates": parsed.getField("rates"),
+        "rates": rates,
+        "codes": F.coalesce(upper_keys(rates), written),
     }

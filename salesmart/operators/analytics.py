@@ -47,6 +47,11 @@ def distinct_lines(lines: DataFrame) -> DataFrame:
     return lines.dropDuplicates(["id"])
 
 
+def distinct_lines_by_order(lines: DataFrame) -> DataFrame:
+    """``distinct_lines``, already dealt by order id, so a join on it needs no second shuffle."""
+    return lines.repartition("order_id").dropDuplicates(["id", "order_id"])
+
+
 def _sum_long(c: str) -> Column:
     return F.sum(c).cast(T.LongType())
 
@@ -152,7 +157,7 @@ def category_units_by_month(orders: DataFrame, lines: DataFrame, vehicles: DataF
     Lines of other categories still make their month appear.
     """
     v = broadcast_if_bounded(vehicles.select(F.col("id").alias("product_id"), "Category"))
-    l_v = distinct_lines(lines).select("order_id", "product_id", "quantity").join(v, "product_id", "inner")
+    l_v = distinct_lines_by_order(lines.select("id", "order_id", "product_id", "quantity")).join(v, "product_id", "inner")
     o = (
         distinct_orders(orders)
         .filter(F.col("created_at").isNotNull())
@@ -229,14 +234,20 @@ def shopper_order_summary(orders: DataFrame, shoppers: DataFrame) -> DataFrame:
 
 
 def shopper_cohort_revenue(orders: DataFrame, shoppers: DataFrame) -> DataFrame:
-    """Buyers, orders and revenue per (sign-up month, order month)."""
+    """Buyers, orders and revenue per (sign-up month, order month).
+
+    Orders are summed per buyer and month before they meet the sign-ups, so a buyer with a
+    large share of all orders joins as a few rows.
+    """
     o = distinct_orders(orders).filter(F.col("created_at").isNotNull() & F.col("user_id").isNotNull())
     s = shoppers.select(F.col("id").alias("user_id"), month_text(F.col("created_at")).alias("cohort"))
-    joined = o.select("user_id", "total", month_text(F.col("created_at")).alias("month")).join(s, "user_id", "inner")
-    return joined.groupBy("cohort", "month").agg(
+    monthly = o.groupBy("user_id", month_text(F.col("created_at")).alias("month")).agg(
+        F.count(F.lit(1)).alias("orders"), F.sum("total").alias("revenue")
+    )
+    return monthly.join(s, "user_id", "inner").groupBy("cohort", "month").agg(
         F.countDistinct("user_id").alias("buyers"),
-        F.count(F.lit(1)).alias("orders"),
-        F.sum("total").alias("revenue"),
+        F.sum("orders").alias("orders"),
+        F.sum("revenue").cast("decimal(20,2)").alias("revenue"),
     )
 
 
@@ -327,7 +338,7 @@ def running_units_by_vehicle(orders: DataFrame, lines: DataFrame) -> DataFrame:
     The window runs over per-day sums, so a vehicle's partition holds at most one row
     per calendar day however many lines it has.
     """
-    l = distinct_lines(lines).filter(F.col("product_id").isNotNull()).select("order_id", "product_id", "quantity")
+    l = distinct_lines_by_order(lines.filter(F.col("product_id").isNotNull()).select("id", "order_id", "product_id", "quantity"))
     o = (
         distinct_orders(orders)
         .filter(F.col("created_at").isNotNull())

@@ -64,7 +64,7 @@ def pair_rows(config: DataFrame) -> DataFrame:
 
 
 def parse_payloads(payloads: DataFrame) -> DataFrame:
-    """Payload rows with ``is_object``, ``date_text``, ``rate_date`` and ``rates`` added.
+    """Payload rows with ``is_object``, ``date_text``, ``rate_date``, ``rates`` and ``codes`` added.
 
     Parsing JSON bodies is the expensive step, so it runs on all task slots even when
     the payloads were landed as a single file.
@@ -105,7 +105,7 @@ def considered_payloads(payloads: DataFrame, config: DataFrame) -> DataFrame:
     """Usable payloads of configured bases, with their wanted ``pairs`` and the ``missing`` ones."""
     usable = parse_payloads(payloads).filter(usable_condition())
     joined = _with_config(usable, config, "inner")
-    return joined.withColumn("missing", missing_pairs(F.col("rates"), F.col("pairs")))
+    return joined.withColumn("missing", missing_pairs(F.col("codes"), F.col("pairs")))
 
 
 def missing_from_considered(considered: DataFrame) -> DataFrame:
@@ -139,10 +139,10 @@ def refusal_reason(config_pairs: Column) -> Column:
     return (
         F.when(F.col("body").isNull(), F.lit("no_body"))
         .when(~F.col("is_object"), F.lit("bad_json"))
-        .when(F.col("rates").isNull(), F.lit("no_rates"))
+        .when(F.col("codes").isNull(), F.lit("no_rates"))
         .when(F.col("rate_date").isNull(), F.lit("no_date"))
         .when(config_pairs.isNull(), F.lit("unconfigured_base"))
-        .when(F.size(missing_pairs(F.col("rates"), config_pairs)) > 0, F.lit("missing_currency"))
+        .when(F.size(missing_pairs(F.col("codes"), config_pairs)) > 0, F.lit("missing_currency"))
     )
 
 
@@ -151,7 +151,7 @@ def classify_payloads(payloads: DataFrame, config: DataFrame) -> DataFrame:
     parsed = parse_payloads(payloads)
     joined = _with_config(parsed, config, "left")
     return joined.withColumns(
-        {"reason": refusal_reason(F.col("pairs")), "missing": missing_pairs(F.col("rates"), F.col("pairs"))}
+        {"reason": refusal_reason(F.col("pairs")), "missing": missing_pairs(F.col("codes"), F.col("pairs"))}
     )
 
 

@@ -207,8 +207,10 @@ def constraint_summary(tables: Mapping[str, DataFrame]) -> DataFrame:
         parts.append(_rows_in_repeated_values(tables[table], F.col("id"), table, "unique", "id"))
     parts.append(_rows_in_repeated_values(tables["shoppers"], email_key(F.col("email")), "shoppers", "unique", "email"))
     for child, column, parent in FOREIGN_KEYS:
-        bad = dangling_references(tables[child].select(column), column, tables[parent], parent in BOUNDED_PARENTS)
-        parts.append(bad.agg(*_summary_row(child, "foreign_key", column, F.count(F.lit(1)))))
+        # Rows are counted per referenced id first, so a much-used id joins as one row.
+        counts = tables[child].groupBy(column).agg(F.count(F.lit(1)).alias("n"))
+        bad = dangling_references(counts, column, tables[parent], parent in BOUNDED_PARENTS)
+        parts.append(bad.agg(*_summary_row(child, "foreign_key", column, F.sum("n"))))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -231,3 +231,16 @@ def test_daily_job_can_report_from_snapshots_already_landed(spark):
     # From the 2000-06-30 snapshot, orders up to 2000-07-02 are all in it.
     assert [r[2] for r in _report_rows(later)] == [6, 13]
     assert landed[0][2] == 4
+
+
+def test_rates_that_are_no_numbers_and_text_after_the_object(spark):
+    # Made up for the test.
+    bodies = {
+        1: '{"date":"2024-01-02","rates":{"USD":"abc","GBP":1.5}}', 2: '{"date":"2024-01-02","rates":{"USD":1.5,"GBP":2}} x}', 3: '{"date":"2024-01-02","rates":[1]}',
+        4: '{"date":"2024-01-02","rates":{"USD":1.5,"gbp":2}}\n', 5: '{"date":"2024-01-02","rates":{"USD":"abc"}}',
+    }
+    payloads = spark.createDataFrame([(seq, "EUR", None, 200, body) for seq, body in bodies.items()], FX_PAYLOADS)
+    config = spark.createDataFrame([("EUR", "USD GBP")], FX_PAIRS)
+    reasons = {r["seq"]: r["reason"] for r in fx.classify_payloads(payloads, config).collect()}
+    assert reasons == {1: None, 2: "bad_json", 3: "no_rates", 4: None, 5: "missing_currency"}
+    assert [r["seq"] for r in fx.valid_rate_payloads(payloads).collect()] == [4]
