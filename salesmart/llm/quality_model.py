@@ -51,7 +51,7 @@ def score_quality(docs: DataFrame, labels: DataFrame, vocabulary: str, max_label
     # The documents of smallest hash. Most others are left out before sorting, so what tasks send
     # to the driver doesn't grow with their number.
     share = min(1.0, 1.3 * max_labelled / max(1, labelled.select("doc_id").count()))
-    early = labelled.where(F.xxhash64("doc_id") <= int((2 * share - 1) * (2**63 - 1)))
+    early = labelled if share == 1 else labelled.where(F.xxhash64("doc_id") <= int((2 * share - 1) * 2**63))
     sample = early.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_labelled).toPandas()
     width = len(sample.features.iloc[0]) if len(sample) else 0
     model = fit(np.array(sample.features.tolist()).reshape(len(sample), width), (sample.quality >= 0.5).to_numpy(float))
