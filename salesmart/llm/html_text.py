@@ -283,7 +283,7 @@ def main_text(html: str | None) -> str:
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
-    """Add ``main_text`` to ``pages`` (``html``); null and empty pages give an empty text."""
+    """Add ``main_text`` to ``pages`` (``html``), in place of a column of that name; null and empty pages give an empty text."""
 
     @F.pandas_udf("string")
     def extracted(html: pd.Series) -> pd.Series:
