@@ -56,14 +56,43 @@ def test_quality_scores_on_held_out_labels(spark, small_dir, docs):
     assert {r["score"] for r in nothing.collect()} == {0.5}
 
 
-def test_each_context_of_the_language_model_adds_up_to_one(spark):
-    pairs = [(1, 2, 3), (1, 3, 1), (2, 1, 2), (2, 2, 1), (3, 3, 1), (3, 1, 7)]
-    model = language_model.learn(spark.createDataFrame(pairs, "context long, word long, n long"))
-    alone, weight = dict(model.words.select("word", "p").collect()), dict(model.contexts.collect())
-    seen = {(r["context"], r["word"]): r["p"] for r in model.ngrams.collect()}
-    for context in weight:
-        total = sum(seen.get((context, w), weight[context] * p) for w, p in alone.items()) + weight[context] * model.unknown
-        assert total == pytest.approx(1)
+def backoff_model(texts):
+    """Katz's model of lists of words, written out plainly; returns the chance of a word after another."""
+
+    def factors(counts):
+        having = Counter(counts.values())
+        rest = 6 * having[6] / max(1, having[1])
+        found = {}
+        for r in range(1, 6):
+            factor = ((r + 1) * having[r + 1] / (r * having[r]) - rest) / (1 - rest) if having[r] and rest < 1 else 0
+            found[r] = factor if 0 < factor < 1 else (r - 0.5) / r
+        return found
+
+    words = Counter(w for own in texts for w in own)
+    pairs = Counter(p for own in texts for p in zip([None, *own], own, strict=False))
+    of_word, of_pair = factors(words), factors(pairs)
+    alone = {w: n * of_word.get(n, 1) / (words.total() + 1) for w, n in words.items()}
+    after = {}
+    for (context, word), n in pairs.items():
+        after.setdefault(context, {})[word] = n * of_pair.get(n, 1) / (words[context] + 1)
+    weight = {c: (1 - sum(p.values())) / (1 - sum(alone[w] for w in p)) for c, p in after.items()}
+    unknown = 1 - sum(alone.values())
+    for context, seen in after.items():
+        assert sum(seen.values()) + weight[context] * (unknown + sum(p for w, p in alone.items() if w not in seen)) == pytest.approx(1)
+    return lambda context, word: after.get(context, {}).get(word) or weight.get(context, 1) * alone.get(word, unknown)
+
+
+@pytest.mark.parametrize(("slice_bytes", "part_tokens"), [(12_000_000, 4_000_000), (3_000, 2_000)])
+def test_text_scores_equal_a_plain_backoff_model(docs, rows, monkeypatch, slice_bytes, part_tokens):
+    monkeypatch.setattr(language_model, "SLICE_BYTES", slice_bytes)
+    monkeypatch.setattr(language_model, "PART_TOKENS", part_tokens)
+    texts = {i: [*(text or "").encode().lower().split(), None] for i, text, *_ in rows}
+    chance = backoff_model([own for i, own in texts.items() if i % 7 != 2])
+    scored = language_model.score_texts(docs.withColumn("learned", docs.doc_id % 7 != 2).repartition(5)).collect()
+    assert len(scored) == len(rows)
+    for row in scored:
+        own = texts[row["doc_id"]]
+        assert row["score"] == pytest.approx(sum(math.log10(chance(c, w)) for c, w in zip([None, *own], own, strict=False))), row["doc_id"]
 
 
 def test_text_scores(docs, rows, empty):
