@@ -15,6 +15,8 @@ Everything is built from SQL functions. What leaves the scan is one narrow row p
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,6 +34,9 @@ FALSE_SHARE = 0.01
 #: p-values are counted in steps of a factor 2 ** (1 / STEPS), down to 2 ** -LAST_POWER.
 STEPS, LAST_POWER = 8, 60
 
+#: Beyond every place in a text.
+LAST = 2**31 - 1
+
 SPAN = "struct<start:int,kind:int,end:int,text:string>"
 
 
@@ -43,15 +48,48 @@ def spans(text: Column, pattern: str, kind: int, hint: str) -> Column:
     """
     anchored = F.lit(rf"(?s)\G(.*?)({pattern})")
     parts = F.arrays_zip(*(F.regexp_extract_all(text, anchored, F.lit(i)).alias(f"g{i}") for i in (0, 2, 3)))
-    start = F.struct(F.lit(0).alias("at"), F.lit(None).cast(f"array<{SPAN}>").alias("found"))
 
-    def add(done: Column, part: Column) -> Column:
-        end = done["at"] + F.length(part["g0"])
-        span = F.struct((end - F.length(part["g2"])).alias("start"), F.lit(kind).alias("kind"), end.alias("end"), F.when(F.length(part["g3"]) > 0, part["g3"]).otherwise(part["g2"]).alias("text"))
-        return F.struct(end.alias("at"), F.concat(F.coalesce(done["found"], F.array().cast(f"array<{SPAN}>")), F.array(span)).alias("found"))
+    def placed(parts: Column) -> Column:
+        ends = running(F.transform(parts, lambda part: F.length(part["g0"])), lambda a, b: a + b)
+        return F.zip_with(parts, ends, lambda part, end: F.struct(
+            (end - F.length(part["g2"])).alias("start"),
+            F.lit(kind).alias("kind"),
+            end.alias("end"),
+            F.when(F.length(part["g3"]) > 0, part["g3"]).otherwise(part["g2"]).alias("text"),
+        ))
+
+    return F.coalesce(F.when(text.rlike(hint), computed_once(parts, placed)), F.array().cast(f"array<{SPAN}>"))
+
+
+def running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """Each value combined with all before it, for sums and maxima.
+
+    Every step combines values twice as far apart as the last, so an array of n takes log2 n
+    steps; adding to a growing array one by one would copy it n times.
+    """
+    steps = F.filter(F.array(*(F.lit(1 << i) for i in range(31))), lambda step: step < F.size(values))
+    return F.aggregate(steps, values, lambda done, step: F.transform(done, lambda value, i: F.when(i < step, value).otherwise(combine(value, F.get(done, i - step)))))
+
+
+def apart_from(opaque: Column, known: Column) -> Column:
+    """The spans of ``opaque`` that overlap none of ``known``.
+
+    With all spans in order of their starts, one look at the furthest end of the known spans
+    before a span, and at the nearest start of those after it, tells whether any overlaps it.
+    """
+
+    def mark(found: Column, is_known: bool) -> Column:
+        return F.transform(found, lambda s: F.struct(s["start"].alias("start"), F.lit(is_known).alias("known"), s.alias("span")))
+
+    def chosen(ordered: Column) -> Column:
+        before = running(F.transform(ordered, lambda s: F.when(s["known"], s["span"]["end"]).otherwise(0)), F.greatest)
+        after = running(F.reverse(F.transform(ordered, lambda s: F.when(s["known"], s["start"]).otherwise(LAST))), F.least)
+        judged = F.arrays_zip(ordered.alias("s"), before.alias("before"), F.reverse(after).alias("after"))
+        free = F.filter(judged, lambda j: ~j["s"]["known"] & (j["before"] <= j["s"]["start"]) & (j["after"] >= j["s"]["span"]["end"]))
+        return F.transform(free, lambda j: j["s"]["span"])
 
-    found = F.aggregate(parts, start, add, lambda done: done["found"])
-    return F.coalesce(F.when(text.rlike(hint), found), F.array().cast(f"array<{SPAN}>"))
+    several = computed_once(F.sort_array(F.concat(mark(known, True), mark(opaque, False))), chosen)
+    return F.when((F.size(opaque) == 0) | (F.size(known) == 0), opaque).otherwise(several)
 
 
 def upper_tail(z: Column) -> Column:
@@ -146,7 +184,7 @@ def find_secrets(docs: DataFrame) -> DataFrame:
     assigned = F.filter(spans(text, ASSIGN, 0, r"(?i:password|passwd|secret|token|api_?key)[\"']?\x20*[:=]"), lambda s: F.length(s["text"]) >= MIN_ASSIGNED)
     known = F.concat(assigned, spans(text, ACCESS, 1, "AKIA[A-Z0-9]{12}"), spans(text, HEX, 2, "[0-9a-f]{32}"))
     scanned = docs.select("doc_id", known.alias("known"), spans(text, OPAQUE, 3, OPAQUE).alias("opaque"))
-    apart = F.filter("opaque", lambda o: ~F.exists("known", lambda k: (k["start"] < o["end"]) & (o["start"] < k["end"])))
+    apart = apart_from(F.col("opaque"), F.col("known"))
     tested = F.transform(apart, lambda s: F.struct(s.alias("span"), length_class(s).alias("class"), evidence(s["text"]).alias("level")))
     scanned = stored(scanned.select("doc_id", "known", tested.alias("tested")), "secrets")
     limits = ruled_out_from(scanned.select(F.inline("tested")))

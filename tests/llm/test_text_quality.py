@@ -135,6 +135,40 @@ def test_long_random_strings_in_base64_are_found(spark, signs):
     assert {r["doc_id"]: [s["text"] for s in r["spans"]] for r in found} == {i: [t] for i, t in enumerate(texts)}
 
 
+def test_known_forms_are_those_of_plain_patterns(spark):
+    rng = random.Random(4)
+    # Made up for the test.
+    pieces = ["token", "Password", "api_key", "=", ": ", '"', "'", " ", "\n", "é", "中", "AKIA", "AKIAQ7Q7Q7Q7Q7Q7", "0f3a" * 8, "0f3a" * 3, "Zx9", "hunter2", "secret:", "+/", "-"]
+    texts = ["".join(rng.choices(pieces, k=rng.randint(0, 60))) for _ in range(300)]
+    forms = [(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I, 2, 8), (r"(AKIA[A-Z0-9]+)", 0, 1, 16), (r"([0-9a-f]+)", 0, 1, 32)]
+    found = {r["doc_id"]: r["spans"] for r in secrets.find_secrets(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    for i, text in enumerate(texts):
+        expected = [(m.start(), kind, m.end(), m[group]) for kind, (form, flags, group, least) in enumerate(forms) for m in re.finditer(form, text, flags | re.A) if len(m[group]) >= least]
+        assert [tuple(s) for s in found[i] if s["kind"] < 3] == sorted(expected), text
+        random_ones = [s for s in found[i] if s["kind"] == 3]
+        assert not any(s["start"] < end and start < s["end"] for s in random_ones for start, _, end, _ in expected)
+
+
+def test_spans_apart_from_known_ones(spark):
+    rng = random.Random(6)
+
+    def spans(kind):
+        at = sorted(rng.sample(range(60), 2 * rng.randint(0, 6)))
+        return [(a, kind, b, "") for a, b in zip(at[::2], at[1::2], strict=True)]
+
+    rows = [(spans(3), spans(0) + spans(1)) for _ in range(300)]
+    table = spark.createDataFrame(rows, f"opaque array<{secrets.SPAN}>, known array<{secrets.SPAN}>")
+    for row in table.withColumn("apart", secrets.apart_from(table.opaque, table.known)).collect():
+        assert row["apart"] == [o for o in row["opaque"] if not any(k["start"] < o["end"] and o["start"] < k["end"] for k in row["known"])]
+
+
+def test_a_text_with_very_many_secrets(spark):
+    # Made up for the test. Work that grew with the square of the matches would take many minutes here.
+    text = " ".join(f"{i:032x}" for i in range(50_000))
+    table = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    assert secrets.find_secrets(table).selectExpr("size(spans)", "spans[49999].end").first() == (50_000, len(text))
+
+
 def test_main_text():
     page = """<html><head><title>T</title></head><body><header><h1>Site</h1></header><div id=sidebar>Some text here</div>
       <div class=content><h2>Title &amp; more</h2><div><p>One two three four five,
