@@ -75,21 +75,27 @@ def ingest_snapshot(df: DataFrame, lake_root: str, table: str, run_date: str | d
     return lake.land_snapshot(prepare_for_landing(df, table), lake_root, table, run_date)
 
 
+def _appended(fresh: DataFrame, lake_root: str, table: str, run_date: str | dt.date, key: str, mark: object) -> DataFrame:
+    """Append ``fresh`` to the run date's partition and return its rows above ``mark``, read from the lake."""
+    path = lake.append_partition(fresh, lake_root, table, run_date)
+    stored = lake.read_partition(fresh.sparkSession, path, fresh.schema, run_date)
+    return stored if mark is None else stored.filter(F.col(key) > F.lit(mark))
+
+
 def ingest_incremental(
     spark: SparkSession, source: DataFrame, lake_root: str, table: str, run_date: str | dt.date, key: str = "id"
 ) -> DataFrame:
     """Append rows with ``key`` above the lake's high-water mark to the run date's partition.
 
-    Returns the appended rows (with their partition columns). The mark is a literal
-    once found, so the returned DataFrame re-evaluates to exactly the appended rows.
+    Returns the appended rows (with their partition columns) as they are stored, whatever
+    happens to the source later.
     """
     parse_run_date(run_date)
     path = lake.table_location(lake_root, table)
     mark = lake.high_water_mark(spark, path, key)
     fresh = source if mark is None else source.filter(F.col(key) > F.lit(mark))
     log.info("incremental load of %s: mark %s", table, mark)
-    lake.append_partition(prepare_for_landing(fresh, table), lake_root, table, run_date)
-    return sales.stamp_partition(prepare_for_landing(fresh, table), run_date)
+    return _appended(prepare_for_landing(fresh, table), lake_root, table, run_date, key, mark)
 
 
 def ingest_incremental_jdbc(
@@ -114,8 +120,7 @@ def ingest_incremental_jdbc(
     parse_run_date(run_date)
     mark = lake.high_water_mark(spark, lake.table_location(lake_root, table), key)
     fresh = jdbc_scan_above(spark, url, source_table, key, mark, num_partitions, properties)
-    lake.append_partition(prepare_for_landing(fresh, table), lake_root, table, run_date)
-    return sales.stamp_partition(prepare_for_landing(fresh, table), run_date)
+    return _appended(prepare_for_landing(fresh, table), lake_root, table, run_date, key, mark)
 
 
 def create_report_table(spark: SparkSession, database: str, table: str, location: str) -> str:

@@ -17,7 +17,8 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.errors import AnalysisException
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -110,8 +111,25 @@ def read_snapshot_as_of(spark: SparkSession, path: str, schema: T.StructType, as
     return drop_partition_columns(read_partition(spark, path, schema, chosen))
 
 
+def largest_in_statistics(spark: SparkSession, path: str, key: str) -> DataFrame:
+    """One row with the largest ``key`` as ``m``, taken from the statistics in the files' footers.
+
+    The settings that let Spark answer from footers hold in a session of their own.
+    """
+    footers = spark.newSession()
+    footers.conf.set("spark.sql.sources.useV1SourceList", "")
+    footers.conf.set("spark.sql.parquet.aggregatePushdown", "true")
+    return footers.read.parquet(path).agg(F.max(key).alias("m"))
+
+
 def high_water_mark(spark: SparkSession, path: str, key: str = "id"):
-    """The largest ``key`` in the lake table, or None when the table is missing or empty."""
+    """The largest ``key`` in the lake table, or None when the table is missing or empty.
+
+    The stored rows are read only if some file has no statistics for ``key``, as when all of its keys are null.
+    """
     if not lake_exists(spark, path):
         return None
-    return spark.read.parquet(path).agg(F.max(key).alias("m")).first()["m"]
+    try:
+        return largest_in_statistics(spark, path, key).first()["m"]
+    except (PySparkException, Py4JJavaError):
+        return spark.read.parquet(path).agg(F.max(key).alias("m")).first()["m"]

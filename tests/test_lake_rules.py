@@ -163,3 +163,24 @@ def test_the_correction_in_the_later_part_file_wins_whatever_the_file_times(spar
         row.coalesce(1).write.parquet(f"{folder}/part={part}")
     scan = keys.with_landing_order(spark.read.parquet(folder).drop("part"))
     assert [r["total"] for r in keys.current_versions(scan, "id").collect()] == [decimal.Decimal("2.00")]
+
+def test_the_high_water_mark_comes_from_file_statistics(spark, tmp_path):
+    path = str(tmp_path / "orders")
+    for day, ids in (("01", "id + 5"), ("02", "id * 3"), ("03", "id")):
+        rows = 0 if day == "03" else 100
+        spark.range(rows).selectExpr(f"{ids} as id", "'x' as note").write.parquet(f"{path}/year=2023/month=01/day={day}")
+    largest = lake.largest_in_statistics(spark, path, "id")
+    assert "PushedAggregation: [MAX(id)]" in largest._jdf.queryExecution().toString()
+    assert largest.first()["m"] == lake.high_water_mark(spark, path) == 297
+    spark.range(3).selectExpr("cast(null as bigint) as id", "'x' as note").write.parquet(f"{path}/year=2023/month=01/day=04")
+    assert lake.high_water_mark(spark, path) == 297
+
+
+def test_an_incremental_load_returns_the_stored_rows(spark, tmp_path):
+    source, root = str(tmp_path / "source"), str(tmp_path / "lake")
+    _orders(spark, [1, 2]).write.parquet(source)
+    lake_jobs.ingest_incremental(spark, spark.read.parquet(source), root, "car_orders", "2023-06-30")
+    _orders(spark, [3]).write.mode("append").parquet(source)
+    loaded = lake_jobs.ingest_incremental(spark, spark.read.parquet(source), root, "car_orders", "2023-06-30")
+    _orders(spark, [4]).write.mode("overwrite").parquet(source)
+    assert [(r["id"], r["year"], r["month"], r["day"]) for r in loaded.collect()] == [(3, "2023", "06", "30")]
