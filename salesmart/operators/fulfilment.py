@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from salesmart.functions.dates import literal_of_type, parse_run_date
+from salesmart.operators.analytics import distinct_lines_by_order
 from salesmart.operators.joins import broadcast_if_bounded
 from salesmart.operators.keys import with_prior_sum
 
@@ -31,12 +32,15 @@ BUYER = ("id", "username", "firstname", "lastname", "email")
 
 
 def order_documents(entries: DataFrame, lines: DataFrame, vehicles: DataFrame, shoppers: DataFrame) -> DataFrame:
-    """One nested document per order, as last entered, with its buyer and its lines by rising id."""
+    """One nested document per order, as last entered, with its buyer and its lines by rising id.
+
+    Lines are dealt by order once, before they get the vehicles' labels.
+    """
     latest = entries.groupBy("id").agg(F.max_by(F.struct("user_id", "created_at", "total", "currency", "payment"), "entry_seq").alias("e"))
     orders = latest.select(F.col("id").alias("order_id"), "e.*")
     labels = vehicles.select(F.col("id").alias("product_id"), F.col("Make").alias("make"), F.col("Model").alias("model"), F.col("Category").alias("category"))
     line = F.struct(F.col("id").alias("line_id"), "product_id", "make", "model", "category", "quantity", "price")
-    named = lines.where("order_id is not null").dropDuplicates(["id"]).join(broadcast_if_bounded(labels), "product_id", "left")
+    named = distinct_lines_by_order(lines.where("order_id is not null")).join(broadcast_if_bounded(labels), "product_id", "left")
     listed = named.groupBy("order_id").agg(F.sort_array(F.collect_list(line)).alias("lines"))
     buyers = shoppers.select(F.col("id").alias("user_id"), F.struct(*BUYER).alias("buyer"))
     joined = orders.join(buyers, "user_id", "left").join(listed, "order_id", "left")
@@ -49,8 +53,8 @@ EXACT_TIMES = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
 def export_documents(documents: DataFrame, path: str) -> None:
-    """Write documents as JSON Lines, null fields included."""
-    documents.write.options(**EXACT_TIMES).option("ignoreNullFields", False).json(path)
+    """Write documents as gzipped JSON Lines, null fields included; their field names would fill most of a plain file."""
+    documents.write.options(**EXACT_TIMES).option("ignoreNullFields", False).json(path, compression="gzip")
 
 
 def read_documents(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

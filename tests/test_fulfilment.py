@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 import random
 import tempfile
 from decimal import Decimal
@@ -43,6 +44,7 @@ def test_documents_are_complete(spark):
     )
     path = tempfile.mkdtemp(prefix="documents-", dir="/tmp") + "/orders"
     fulfilment.export_documents(documents, path)
+    assert all(name.endswith(".json.gz") for name in os.listdir(path) if name.startswith("part-"))
     found = {r["order_id"]: r for r in fulfilment.read_documents(spark, path, documents.schema).collect()}
     assert len(found) == 3 and tuple(found[1])[1:6] == (day, None, " usd", "a\n\"b\"", (5, "u", "Zoë", "", None))
     assert [line["line_id"] for line in found[1]["lines"]] == list(range(1, 3001))
