@@ -9,8 +9,8 @@ import tempfile
 import pytest
 from pyspark.sql import types as T
 
+from salesmart.operators import analytics, sales
 from salesmart.operators import forex as fx
-from salesmart.operators import sales
 from salesmart.plans import forex_jobs
 from salesmart.schemas import CAR_ORDERS, FX_PAIRS, FX_PAYLOADS, ORDER_LINES, RATE_RECORDS, STOCK_LEVELS, VEHICLES
 from salesmart.session import unique_name
@@ -244,3 +244,22 @@ def test_rates_that_are_no_numbers_and_text_after_the_object(spark):
     reasons = {r["seq"]: r["reason"] for r in fx.classify_payloads(payloads, config).collect()}
     assert reasons == {1: None, 2: "bad_json", 3: "no_rates", 4: None, 5: "missing_currency"}
     assert [r["seq"] for r in fx.valid_rate_payloads(payloads).collect()] == [4]
+
+
+def test_late_orders_are_summed_before_they_are_spread_over_dates(spark):
+    day = dt.datetime
+    orders = spark.createDataFrame(
+        [(1, 1, D("1.00"), "cash", day(2023, 12, 20)), (2, 1, D("5.00"), "cash", day(2023, 2, 10)), (2, 1, D("7.00"), "cash", day(2023, 4, 30, 23)),
+         (3, 1, None, "cash", day(2023, 11, 30)), (4, 1, D("9.00"), "cash", None), (5, 1, D("9.00"), "cash", day(2024, 1, 1))],
+        CAR_ORDERS,
+    )
+    lines = spark.createDataFrame([(1, 2, 7, 2, None), (2, 2, 7, None, None), (3, 3, 7, None, None), (4, 1, 7, 1, None), (5, 4, 7, 1, None), (6, 5, 7, 1, None)], ORDER_LINES)
+    vehicles = spark.createDataFrame([(7, 2020, "A", "M", "C", None, None, dt.date(2020, 1, 1), 1)], VEHICLES)
+    stock = spark.createDataFrame([(1, 5, dt.date(2020, 1, 1))], STOCK_LEVELS)
+    dates = ["2023-01-31", "2023-02-28", "2023-04-30", "2023-11-30", "2023-12-31"]
+    found = sales.late_restatements(orders, lines, vehicles, stock, analytics.backdated_orders(orders), dates)
+    assert sorted((r["month"], r["late_orders"], r["units"], r["revenue"]) for r in found.collect()) == [
+        ("02", 1, 2, D("10.00")), ("04", 1, 4, D("24.00")), ("11", 2, 4, D("24.00"))
+    ]
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan[: plan.index("Generate explode")].count("Join Inner") == 2, "only sums may be spread over the dates"
