@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 
 from salesmart.functions.dates import month_text
 from salesmart.functions.text import payment_method, trim_blanks
-from salesmart.operators.joins import broadcast_if_bounded
+from salesmart.operators.joins import broadcast_if_bounded, deal
 from salesmart.operators.keys import canonical_by_email, with_prior_max
 
 # Vehicle categories given their own column in the monthly pivot, as (column, Category value).
@@ -48,8 +48,11 @@ def distinct_lines(lines: DataFrame) -> DataFrame:
 
 
 def distinct_lines_by_order(lines: DataFrame) -> DataFrame:
-    """``distinct_lines``, already dealt by order id, so a join on it needs no second shuffle."""
-    return lines.repartition("order_id").dropDuplicates(["id", "order_id"])
+    """``distinct_lines``, already dealt by order id, so a join on it needs no second shuffle.
+
+    The number of tasks grows with the lines, so that each has about as many to sort and sum.
+    """
+    return deal(lines, lines.count(), "order_id").dropDuplicates(["id", "order_id"])
 
 
 def _sum_long(c: str) -> Column:

@@ -9,7 +9,7 @@ import tempfile
 import pytest
 from pyspark.sql import types as T
 
-from salesmart.operators import analytics, sales
+from salesmart.operators import analytics, joins, sales
 from salesmart.operators import forex as fx
 from salesmart.plans import forex_jobs
 from salesmart.schemas import CAR_ORDERS, FX_PAIRS, FX_PAYLOADS, ORDER_LINES, RATE_RECORDS, STOCK_LEVELS, VEHICLES
@@ -263,3 +263,10 @@ def test_late_orders_are_summed_before_they_are_spread_over_dates(spark):
     ]
     plan = found._jdf.queryExecution().optimizedPlan().toString()
     assert plan[: plan.index("Generate explode")].count("Join Inner") == 2, "only sums may be spread over the dates"
+
+
+def test_more_lines_are_dealt_to_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(joins, "TASK_ROWS", 10)
+    lines = spark.createDataFrame([(i, i % 90, 1, 1, None) for i in range(200)] * 2, ORDER_LINES)
+    dealt = analytics.distinct_lines_by_order(lines)
+    assert dealt.rdd.getNumPartitions() == 40 and dealt.count() == 200
