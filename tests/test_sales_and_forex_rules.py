@@ -270,3 +270,13 @@ def test_more_lines_are_dealt_to_more_tasks(spark, monkeypatch):
     lines = spark.createDataFrame([(i, i % 90, 1, 1, None) for i in range(200)] * 2, ORDER_LINES)
     dealt = analytics.distinct_lines_by_order(lines)
     assert dealt.rdd.getNumPartitions() == 40 and dealt.count() == 200
+
+
+def test_units_by_month_do_not_depend_on_the_number_of_tasks(spark, monkeypatch):
+    orders = spark.createDataFrame([(i, 1, None, "cash", dt.datetime(2023, 1 + i % 2, 5)) for i in range(90)], CAR_ORDERS)
+    lines = spark.createDataFrame([(i, i % 90, 7, 1, None) for i in range(180)] * 2, ORDER_LINES)
+    vehicles = spark.createDataFrame([(7, 2020, "A", "M", "Van", None, None, dt.date(2020, 1, 1), 1)], VEHICLES)
+    monkeypatch.setattr(joins, "TASK_ROWS", 10)
+    found = analytics.category_units_by_month(orders, lines, vehicles)
+    assert sorted((r["month"], r["van"], r["suv"]) for r in found.collect()) == [("2023-01", 90, 0), ("2023-02", 90, 0)]
+    assert "REPARTITION_BY_NUM, " in found._jdf.queryExecution().executedPlan().toString()
