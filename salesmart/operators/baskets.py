@@ -5,37 +5,43 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from salesmart.operators.joins import broadcast_if_bounded
+from salesmart.operators.joins import broadcast_if_bounded, deal
 
 #: Orders of more vehicles are compared in blocks of about so many, each a task's work of its own.
 BLOCK_VEHICLES = 500
+#: So many pairs are as much work for a task as a row of a table, since they are only counted.
+PAIRS_PER_ROW = 6
 
 
 def order_contents(lines: DataFrame, vehicles: DataFrame) -> DataFrame:
-    """Distinct ``order_id`` and ``vehicle`` of the lines that name a listed vehicle."""
+    """Distinct ``order_id`` and ``vehicle`` of the lines that name a listed vehicle, dealt by order."""
     known = broadcast_if_bounded(vehicles.select(F.col("id").alias("vehicle")))
     contents = lines.where("order_id is not null").select("order_id", F.col("product_id").alias("vehicle"))
-    return contents.join(known, "vehicle", "left_semi").distinct()
+    return deal(contents.join(known, "vehicle", "left_semi"), lines.count(), "order_id").distinct()
 
 
 def pair_counts(contents: DataFrame) -> DataFrame:
     """``vehicle``, ``partner`` and in how many orders both are (``together``), smaller vehicle first.
 
     In a large order each block of vehicles meets all others separately, so the order's pairs
-    are spread over tasks. Pairs are counted where they arise, before the counts are shuffled.
+    are spread over tasks, whose number grows with that of all pairs. Pairs are counted where
+    they arise, before the counts are shuffled.
     """
-    large = contents.groupBy("order_id").agg(F.ceil(F.count(F.lit(1)) / BLOCK_VEHICLES).cast("int").alias("blocks")).where("blocks > 1")
-    sized = contents.join(large, "order_id", "left").withColumn("blocks", F.coalesce("blocks", F.lit(1)))
+    sizes = contents.groupBy("order_id").agg(F.count(F.lit(1)).alias("size"))
+    pairs = sizes.agg(F.sum(F.col("size") * (F.col("size") - 1) / 2)).first()[0] or 0
+    blocks = F.ceil(F.count(F.lit(1)).over(Window.partitionBy("order_id")) / BLOCK_VEHICLES).cast("int")
+    sized = contents.withColumn("blocks", blocks)
     own = sized.select("order_id", "vehicle", F.pmod(F.xxhash64("vehicle"), "blocks").cast("int").alias("block"))
     others = sized.select("order_id", F.col("vehicle").alias("partner"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"))
-    pairs = own.join(others, ["order_id", "block"]).where("vehicle < partner")
-    return pairs.groupBy("vehicle", "partner").agg(F.count(F.lit(1)).alias("together"))
+    own, others = (deal(side, pairs / PAIRS_PER_ROW, "order_id", "block") for side in (own, others))
+    found = own.join(others, ["order_id", "block"]).where("vehicle < partner")
+    return found.groupBy("vehicle", "partner").agg(F.count(F.lit(1)).alias("together"))
 
 
 def also_bought(lines: DataFrame, vehicles: DataFrame, top: int = 5) -> DataFrame:
     """Per vehicle, the ``top`` others most often in the same order, ties by smaller id."""
     contents = order_contents(lines, vehicles)
-    orders = broadcast_if_bounded(contents.groupBy("vehicle").agg(F.count(F.lit(1)).alias("orders")))
+    orders = contents.groupBy("vehicle").agg(F.count(F.lit(1)).alias("orders"))
     both = F.array(F.struct("vehicle", "partner"), F.struct(F.col("partner").alias("vehicle"), F.col("vehicle").alias("partner")))
     pairs = pair_counts(contents).select("together", F.inline(both))
     best = Window.partitionBy("vehicle").orderBy(F.desc("together"), "partner")

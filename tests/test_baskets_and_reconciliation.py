@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from salesmart.operators.baskets import also_bought, order_contents, pair_counts
+import math
+
+from salesmart.operators import joins
+from salesmart.operators.baskets import PAIRS_PER_ROW, also_bought, order_contents, pair_counts
 from salesmart.operators.reconcile import disagreements
 
 LINES = "order_id long, product_id long, quantity int"
@@ -27,6 +30,17 @@ def test_an_order_of_thousands_of_vehicles(spark):
     assert len(best) == n and best[0]["partner_id"] == n - 1 and best[1]["partner_id"] == 0 and best[1]["share"] == 1.0
 
 
+def test_more_pairs_are_counted_by_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(joins, "TASK_ROWS", 50)
+    n = 120
+    lines = spark.createDataFrame([(1, v, 1) for v in range(n)], LINES)
+    counted = pair_counts(order_contents(lines, spark.range(n)))
+    tasks = math.ceil(n * (n - 1) / 2 / (50 * PAIRS_PER_ROW))
+    plan = counted._jdf.queryExecution().executedPlan().toString()
+    assert plan.count(f", {tasks}), REPARTITION_BY_NUM") == 2
+    assert counted.count() == n * (n - 1) // 2
+
+
 def test_disagreements_name_the_columns(spark):
     schema = "id long, a string, b int"
     source = spark.createDataFrame([(1, "x", 1), (2, None, None), (3, "x", None), (4, "x ", 5), (5, None, 1)], schema)
