@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 
 from salesmart.functions.dates import month_text
 from salesmart.functions.text import payment_method, trim_blanks
-from salesmart.operators.joins import broadcast_if_bounded, deal
+from salesmart.operators.joins import DEFAULT_BROADCAST_ROWS, broadcast_if_bounded, deal, row_count_at_most
 from salesmart.operators.keys import canonical_by_email, with_prior_max
 
 # Vehicle categories given their own column in the monthly pivot, as (column, Category value).
@@ -154,21 +154,30 @@ def sales_by_make_category_rollup(lines: DataFrame, vehicles: DataFrame) -> Data
     return rolled.select("Make", "Category", level.alias("level"), "lines", "units")
 
 
-def category_units_by_month(orders: DataFrame, lines: DataFrame, vehicles: DataFrame) -> DataFrame:
+def category_units_by_month(
+    orders: DataFrame, lines: DataFrame, vehicles: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS
+) -> DataFrame:
     """Units per order month, one column per listed category (0 when none).
 
-    Lines of other categories still make their month appear.
+    Lines of other categories still make their month appear. A catalogue of more than
+    ``max_rows`` vehicles is too large to broadcast; it meets one row per vehicle and month,
+    so the lines of a hot vehicle never gather in one task.
     """
-    v = broadcast_if_bounded(vehicles.select(F.col("id").alias("product_id"), "Category"))
-    l_v = distinct_lines_by_order(lines.select("id", "order_id", "product_id", "quantity")).join(v, "product_id", "inner")
+    l = distinct_lines_by_order(lines.filter(F.col("product_id").isNotNull()).select("id", "order_id", "product_id", "quantity"))
     o = (
         distinct_orders(orders)
         .filter(F.col("created_at").isNotNull())
         .select(F.col("id").alias("order_id"), month_text(F.col("created_at")).alias("month"))
     )
-    joined = l_v.join(o, "order_id", "inner")
+    sold = l.join(o, "order_id", "inner").select("product_id", "month", F.col("quantity").alias("units"))
+    v = vehicles.select(F.col("id").alias("product_id"), "Category")
+    if row_count_at_most(v, max_rows):
+        v = F.broadcast(v)
+    else:
+        sold = sold.groupBy("product_id", "month").agg(F.sum("units").alias("units"))
+    joined = sold.join(v, "product_id", "inner")
     sums = [
-        F.coalesce(F.sum(F.when(F.col("Category") == value, F.col("quantity"))), F.lit(0))
+        F.coalesce(F.sum(F.when(F.col("Category") == value, F.col("units"))), F.lit(0))
         .cast(T.LongType())
         .alias(name)
         for name, value in PIVOT_CATEGORIES

@@ -280,3 +280,17 @@ def test_units_by_month_do_not_depend_on_the_number_of_tasks(spark, monkeypatch)
     found = analytics.category_units_by_month(orders, lines, vehicles)
     assert sorted((r["month"], r["van"], r["suv"]) for r in found.collect()) == [("2023-01", 90, 0), ("2023-02", 90, 0)]
     assert "REPARTITION_BY_NUM, " in found._jdf.queryExecution().executedPlan().toString()
+
+
+def test_units_by_month_are_summed_per_vehicle_before_they_meet_a_large_catalogue(spark):
+    orders = spark.createDataFrame([(i, 1, None, "cash", dt.datetime(2023, 1 + i % 3, 5)) for i in range(90)], CAR_ORDERS)
+    sold = [(i, i % 90, 7, 2, None) for i in range(180) if i % 3 < 2]
+    sold += [(200, 0, 8, None, None), (201, 0, None, 5, None), (202, 0, 99, 5, None), (203, 2, 9, 4, None)]
+    lines = spark.createDataFrame(sold * 2, ORDER_LINES)
+    kinds = [(7, "Van"), (8, "SUV"), (9, "Truck")]
+    vehicles = spark.createDataFrame([(i, 2020, "A", "M", kind, None, None, dt.date(2020, 1, 1), 1) for i, kind in kinds], VEHICLES)
+    found = analytics.category_units_by_month(orders, lines, vehicles, max_rows=2)
+    assert sorted((r["month"], r["van"], r["suv"]) for r in found.collect()) == [("2023-01", 120, 0), ("2023-02", 120, 0), ("2023-03", 0, 0)]
+    assert sorted(found.collect()) == sorted(analytics.category_units_by_month(orders, lines, vehicles).collect())
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Join Inner") < plan.index("Aggregate [product_id"), "only sums may meet the catalogue"
