landing_csv_schemas: try each CSV field only until a type fits

Symptom: Inferring the column types of large CSV files took more CPU per GB than small ones, above all once ids no longer fit 32 bits.
Evidence: Every field was tried against all five types, and each larger id failed a cast to int, which raises an exception inside Spark. Order lines, orders, vehicles and stock (0.08 GB) took 44.2 CPU s; a tenth of them took 4.1.
Fix: Find the first type that fits once per field and sum up the narrowest and widest per column; tell a bigint from an int by its value instead of by a failed cast.
Effect: at 1 GB of input CPU 1899 -> 494 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 3.47 -> 3.47 GB, longest task 130 -> 17 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 10476 -> 2216 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 21.65 -> 21.65 GB, longest task 153 -> 23 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 1677 -> 488 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 3.41 -> 3.41 GB, longest task 112 -> 18 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -1,7 +1,8 @@
 """Types of an undeclared CSV, found by looking at every field of every record.
 
 A column has the first type in ``TYPES`` that all its filled fields fit. One pass computes all
-columns at once, so a single odd value anywhere changes the type, and nothing is sampled.
+columns at once, so a single odd value anywhere changes the type, and nothing is sampled. Each
+field is tried only until a type fits.
 """
 
 from __future__ import annotations
@@ -22,11 +23,17 @@ TYPES: dict[str, T.DataType] = {
     "date": T.DateType(), "timestamp": T.TimestampNTZType(), "string": T.StringType(),
 }
 
+#: Each of them fits all fields that fit one before it. No other two types but text fit the same field.
+NUMBERS = ("int", "bigint", "double")
+
 
 def fits(field: Column) -> dict[str, Column]:
-    """Whether a filled field can be read as each type but text. Zero-led codes such as 007 are no numbers."""
+    """Whether a filled field can be read as each type but text. Zero-led codes such as 007 are no numbers.
+
+    A cast that fails costs far more than one that succeeds, so larger numbers are told from an int by their value.
+    """
     return {
-        "int": field.rlike(WHOLE) & field.try_cast("int").isNotNull(),
+        "int": field.rlike(WHOLE) & field.try_cast("bigint").between(-(2**31), 2**31 - 1),
         "bigint": field.rlike(WHOLE) & field.try_cast("bigint").isNotNull(),
         "double": field.rlike(NUMBER),
         "date": valid_iso_date(field).isNotNull(),
@@ -40,18 +47,25 @@ def csv_fields(spark: SparkSession, path: str) -> DataFrame:
     return reader.option("mode", "FAILFAST").csv(path)
 
 
+def narrowest(field: Column) -> Column:
+    """The place in ``TYPES`` of the first type that the field fits; null for a field that is not filled."""
+    tried = [F.when(ok, list(TYPES).index(kind)) for kind, ok in fits(field).items()]
+    return F.when(field != "", F.coalesce(*tried, F.lit(len(TYPES) - 1)))
+
+
 def column_types(fields: DataFrame) -> DataFrame:
     """``column_name``, ``type`` and ``filled`` (fields neither null nor empty) of each text column.
 
     A column without filled fields is text.
     """
-    measured = []
+    places = fields.select(*(narrowest(F.col(f"`{name}`")).alias(name) for name in fields.columns))
+    kinds, measured = F.array(*map(F.lit, TYPES)), []
     for name in fields.columns:
-        field = F.col(f"`{name}`")
-        filled = field != ""
-        all_fit = [F.when(F.bool_and(F.when(filled, ok)), kind) for kind, ok in fits(field).items()]
-        measured.append(F.struct(F.lit(name).alias("column_name"), F.coalesce(*all_fit, F.lit("string")).alias("type"), F.count_if(filled).alias("filled")))
-    return fields.agg(F.array(*measured).alias("c")).select(F.inline("c"))
+        place = F.col(f"`{name}`")
+        first, last = F.min(place), F.max(place)
+        all_fit = F.when((first == last) | (last < len(NUMBERS)), F.get(kinds, last))
+        measured.append(F.struct(F.lit(name).alias("column_name"), F.coalesce(all_fit, F.lit("string")).alias("type"), F.count(place).alias("filled")))
+    return places.agg(F.array(*measured).alias("c")).select(F.inline("c"))
 
 
 def inferred_schema(types: DataFrame, names: list[str]) -> T.StructType:

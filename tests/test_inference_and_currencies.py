@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 from salesmart.operators.currency_report import cross_rates, revenue_in_currency
 from salesmart.schemas import ORDER_ENTRIES, RATE_TABLE
 from salesmart.sources.files import schema_file_scan, schema_from_file, store_schema
-from salesmart.sources.inference import column_types, csv_fields, inferred_schema
+from salesmart.sources.inference import TYPES, column_types, csv_fields, inferred_schema
 
 
 @pytest.mark.parametrize(
@@ -22,6 +22,7 @@ from salesmart.sources.inference import column_types, csv_fields, inferred_schem
         (["1", "-5", "0", ""], "int"), (["1", "2147483648"], "bigint"), (["1", "9223372036854775808"], "double"), (["0.50", "1e3", "7"], "double"),
         (["007", "1"], "string"), (["2024-02-29", ""], "date"), (["2024-02-29", "2023-02-29"], "string"), (["2024-01-01 10:00:00", "2024-01-01T10:00"], "timestamp"),
         (["2024-01-01", "2024-01-01 10:00:00"], "string"), (["", ""], "string"), ([" 1", "1"], "string"), (["NaN"], "string"), (["a\nb", "1"], "string"),
+        (["2147483647", "-2147483648"], "int"), (["-2147483649", "+1"], "bigint"), (["1", "2147483648", "0.5"], "double"), (["1", "2024-01-01"], "string"),
     ],
 )
 def test_the_narrowest_type_that_all_fields_fit(spark, values, expected):
@@ -29,6 +30,13 @@ def test_the_narrowest_type_that_all_fields_fit(spark, values, expected):
     assert tuple(found) == ("a.b", expected, sum(v != "" for v in values))
 
 
+def test_fields_are_tried_once_and_only_until_a_type_fits(spark):
+    fields = spark.createDataFrame([("1",), ("2147483648",)], "a string")
+    plan = column_types(fields)._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    assert not [line for line in plan if "Aggregate" in line and "RLIKE" in line]
+    assert sum(line.count("RLIKE") for line in plan) == len(TYPES) - 1
+
+
 def test_the_last_record_changes_the_type_and_line_breaks_do_not(spark):
     folder = tempfile.mkdtemp(prefix="csv-", dir="/tmp")
     records = "".join(f'{i},"line {i}\n7,8","say ""hi"", now"\r\n' for i in range(3000))
