probable_duplicate_shoppers: shuffle the shortened emails once

Symptom: Looking for emails one typing error apart shuffled about 26 shortened forms of every email, twice, which made up nearly all shuffled data once the shoppers were too many to broadcast.
Evidence: 150,000 shoppers wrote 213 MB of shuffle data and took 24.8 CPU s; the two sides of the join differed only in names and column order, so Spark built and dealt the same rows for each. The join also sorted by names before the numeric key.
Fix: Join the forms with themselves unchanged, so the shuffle is reused, and by the numeric key first; build the forms with plain columns instead of array functions.
Effect: at 1 GB of input CPU 591 -> 432 s, shuffle 2.51 -> 1.31 GB, spill 0.00 -> 0.00 GB, read 0.04 -> 0.04 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 2627 -> 1776 s, shuffle 14.66 -> 7.88 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.25 GB, longest task 39 -> 28 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 624 -> 420 s, shuffle 2.51 -> 1.31 GB, spill 0.00 -> 0.00 GB, read 0.04 -> 0.04 GB, longest task 15 -> 10 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -19,6 +19,18 @@ def neighbours_swapped(a: Column, b: Column) -> Column:
     )
 
 
+def shortened(emails: DataFrame) -> DataFrame:
+    """Each email as a ``form`` of its own and with any one character left out, every form once.
+
+    Leaving out any of several equal neighbours gives the same text, so only the last of them is.
+    """
+    places = emails.withColumn("at", F.explode(F.sequence(F.lit(0), F.length("email"))))  # 0 leaves the email whole
+    at, rest = F.col("at"), F.substring("email", F.col("at") + 1, F.length("email"))
+    last = (at == 0) | (F.substring("email", at, F.lit(1)) != F.substring(rest, 1, 1))
+    form = F.when(at == 0, F.col("email")).otherwise(F.concat(F.substring("email", F.lit(1), at - 1), rest))
+    return places.where(last).withColumn("form", form).drop("at")
+
+
 def probable_duplicates(shoppers: DataFrame) -> DataFrame:
     """Pairs of shoppers with equal names whose emails differ by one typing error.
 
@@ -30,12 +42,10 @@ def probable_duplicates(shoppers: DataFrame) -> DataFrame:
     emails = people.where("email is not null").select("first", "last", "email").distinct()
     several = emails.groupBy("first", "last").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     emails = emails.join(several, ["first", "last"], "left_semi")
-    places = F.sequence(F.lit(0), F.length("email"))  # 0 leaves the email whole
-    shorter = F.transform(places, lambda i: F.when(i == 0, F.col("email")).otherwise(F.concat(F.substring("email", F.lit(1), i - 1), F.substring("email", i + 1, F.length("email")))))
-    forms = emails.select("first", "last", "email", F.explode(F.array_distinct(shorter)).alias("form"))
-    forms = forms.select("first", "last", "email", F.xxhash64("first", "last", "form").alias("key"))
-    other = forms.select("key", F.col("email").alias("other"), F.col("first").alias("f"), F.col("last").alias("l"))
-    near = forms.join(other, "key").where("email < other and first = f and last = l").select("first", "last", "email", "other").distinct()
+    forms = shortened(emails).select(F.xxhash64("first", "last", "form").alias("key"), "first", "last", "email")
+    # Both sides are alike, so that Spark shuffles the forms once; the number comes first, as it sorts faster than names.
+    alike = F.expr("a.key = b.key and a.first = b.first and a.last = b.last")
+    near = forms.alias("a").join(forms.alias("b"), alike).where("a.email < b.email").select("a.first", "a.last", "a.email", F.col("b.email").alias("other")).distinct()
     one_error = (F.levenshtein("email", "other", 1) == 1) | neighbours_swapped(F.col("email"), F.col("other"))
     near = near.where(one_error)
     one = people.select(F.col("id").alias("id_1"), "first", "last", "email")

@@ -12,7 +12,7 @@ import pytest
 
 from salesmart.operators import fulfilment
 from salesmart.operators.keys import with_prior_sum
-from salesmart.operators.shopper_pairs import probable_duplicates
+from salesmart.operators.shopper_pairs import probable_duplicates, shortened
 from salesmart.plans import fulfilment as jobs
 from salesmart.schemas import CAR_ORDERS, ORDER_ENTRIES, ORDER_LINES, SHOPPERS
 from salesmart.sources import rejects
@@ -80,6 +80,24 @@ def test_pairs_one_typing_error_apart(spark):
     assert found[3, 4] == ("anna@example.org", "anna@example.rog")
 
 
+def test_each_shortened_email_is_made_and_shuffled_once(spark):
+    # Made up for the test.
+    emails = ["anna@example.org", "annna@example.org", "", "é"]
+    people = [(i, None, "Ann", "O", e, None) for i, e in enumerate(emails * 2)]
+    forms = shortened(spark.createDataFrame([(e,) for e in emails], "email string")).collect()
+    expected = {(e, form) for e in emails for form in [e, *(e[:i] + e[i + 1 :] for i in range(len(e)))]}
+    assert len(forms) == len(expected) and {(r["email"], r["form"]) for r in forms} == expected
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if the table were large
+    try:
+        found = probable_duplicates(spark.createDataFrame(people, SHOPPERS))
+        assert len(found.collect()) == 8
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    plan = found._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert plan.count("Generate explode") == 1
+
+
 def test_records_that_do_not_fit(spark):
     folder = tempfile.mkdtemp(prefix="rejects-", dir="/tmp")
     records = ['1,2,3.50,"a, ""b""\nc",2024-01-01 10:00:00', "2,,,,", "3,4,5.00,cash", "4,4,5.001,cash,", "5,4,1e9,cash,", "x,4,n/a,cash,", '6,4,1.00,"cash",2023-02-30 10:00:00', "7,1,1,cash,,", "8,9.5,1,,"]
