@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import math
+from collections import Counter
+from itertools import combinations
 
-from salesmart.operators import joins
+from salesmart.operators import baskets, joins
 from salesmart.operators.baskets import PAIRS_PER_ROW, also_bought, order_contents, pair_counts
 from salesmart.operators.reconcile import disagreements
 
@@ -41,6 +43,24 @@ def test_more_pairs_are_counted_by_more_tasks(spark, monkeypatch):
     assert counted.count() == n * (n - 1) // 2
 
 
+def test_orders_of_any_size_are_paired_and_only_large_ones_dealt_again_once(spark, monkeypatch):
+    monkeypatch.setattr(baskets, "BLOCK_VEHICLES", 9)
+    sizes = [1, 2, baskets.SMALL_ORDER, baskets.SMALL_ORDER + 1, 40]
+    orders = [range(i, i + n) for i, n in enumerate(sizes)]
+    lines = spark.createDataFrame([(i, v, 1) for i, own in enumerate(orders) for v in [*own, own[0]]], LINES)
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if the tables were large
+    try:
+        counted = pair_counts(order_contents(lines, spark.range(60)))
+        found = {(r["vehicle"], r["partner"]): r["together"] for r in counted.collect()}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert found == Counter(pair for own in orders for pair in combinations(own, 2))
+    plan = counted._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0].splitlines()
+    assert len([line for line in plan if "REPARTITION_BY" in line and "ReusedExchange" not in line]) == 2
+    assert any("REPARTITION_BY_NUM" in line for line in plan)  # few rows that make many pairs are not merged into one task
+
+
 def test_disagreements_name_the_columns(spark):
     schema = "id long, a string, b int"
     source = spark.createDataFrame([(1, "x", 1), (2, None, None), (3, "x", None), (4, "x ", 5), (5, None, 1)], schema)
